@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,19 +15,30 @@ DEFAULT_OFFSETS_PER_BLOCK = 1 << 16
 DEFAULT_MICROS_PER_BLOCK = 3_600_000_000
 
 
+def configured_checkpoint_root(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir`` of the session (or the context's checkpoint folder), if set."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, versioned state tables and lineage cuts go below it.  The setting is
     read from the session; it is an error to run a job that needs it while it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = configured_checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session: every task sees the same disk, so a local folder is shared.
+        root = tempfile.mkdtemp(prefix="pvrelay-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
@@ -48,3 +60,25 @@ def build_session(app_name: str = "pvrelay", master: str | None = None) -> Spark
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers, once per Spark context.
+
+    Jobs whose tasks run Python (Arrow-batched codecs, pandas state functions) need it there.
+    Installing the package on every node, or passing it with ``--py-files``, also works; then
+    this is a no-op because executors already import it.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pvrelay_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="pvrelay-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "pvrelay"), "zip", os.path.dirname(pkg_dir), "pvrelay"
+    )
+    sc.addPyFile(archive)
+    sc._pvrelay_shipped = True

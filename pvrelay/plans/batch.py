@@ -3,7 +3,7 @@
 Every public function takes ``(spark, tables_dir)`` (plus optional parameters) and returns a
 DataFrame over the whole tables; the work grows with them.  Jobs that keep state between runs
 (:func:`translate_resume`, :func:`merge_channel_state`, :func:`merge_live_channels`) also write
-versioned tables below the session's ``spark.checkpoint.dir`` when it is set.
+versioned tables below the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvrelay import schemas
-from pvrelay.config import DEFAULT_OFFSETS_PER_BLOCK, scratch_dir
+from pvrelay.config import DEFAULT_OFFSETS_PER_BLOCK, scratch_dir, ship_package
 from pvrelay.functions import (
     channel_of,
     command_key,
@@ -138,6 +138,7 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unsafe_json_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commands whose key or value is not valid JSON because a name was inserted unescaped."""
+    ship_package(spark)
     rekeyed = translate.rekey_by_channel(read_registrations(spark, tables_dir))
     suspects = rekeyed.filter(
         needs_json_check("channel") | (~F.col("is_delete") & needs_json_check("alarm"))
@@ -187,21 +188,19 @@ def merge_live_channels(
 ) -> DataFrame:
     """Live table of the log before offset ``cut``, updated by key with the slice from ``cut``.
 
-    With a checkpoint folder configured, the live table is kept as versions: the compaction of
-    the prefix is version 0 and the merge writes version 1, replacing it atomically.
+    The live table is kept as versions below the checkpoint folder: the compaction of the prefix
+    is version 0 and the merge writes version 1, which replaces it atomically.
     """
     log = read_command_log(spark, tables_dir)
     if cut is None:
         cut = _offset_midpoint(log)
     before = compaction.compact_command_log(log.filter(F.col("offset") < cut))
     after = log.filter(F.col("offset") >= cut)
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        root = scratch_dir(spark, "live_channels")
-        versioned.write_version(before, root, 0)
-        live = versioned.read_latest(spark, root, _LIVE_SCHEMA)
-        versioned.write_version(compaction.merge_live(live, after), root, 1)
-        return versioned.read_latest(spark, root, _LIVE_SCHEMA)
-    return compaction.merge_live(before, after)
+    root = scratch_dir(spark, "live_channels")
+    versioned.write_version(before, root, 0)
+    live = versioned.read_latest(spark, root, _LIVE_SCHEMA)
+    versioned.write_version(compaction.merge_live(live, after), root, 1)
+    return versioned.read_latest(spark, root, _LIVE_SCHEMA)
 
 
 _LIVE_SCHEMA = "key string, value string, partition int, offset bigint"
@@ -223,8 +222,6 @@ def merge_channel_state(
 
 def _write_next_state(spark: SparkSession, state: DataFrame, state_root: str | None) -> DataFrame:
     if state_root is None:
-        if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-            return state
         state_root = scratch_dir(spark, "channel_state")
     versions = versioned.committed_versions(spark, state_root)
     nxt = versions[-1] + 1 if versions else 0

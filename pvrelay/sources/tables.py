@@ -6,8 +6,6 @@ inferred and a column rename upstream fails loudly instead of reading NULLs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pvrelay import schemas
@@ -59,9 +57,10 @@ def read_stream(
     reader = spark.readStream.schema(schemas.TABLES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not path.endswith("/"):
-        # A single file: the file source needs a folder as the base of its paths.
-        reader = reader.option("basePath", os.path.dirname(path) or ".")
+    if path.endswith(".parquet"):
+        # A single file: the file source takes a plain path as the base of partition discovery,
+        # which must be a folder.  A one-character glob class names exactly the same file.
+        path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
 

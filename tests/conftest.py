@@ -26,11 +26,10 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        # Tests run on one machine, so the shared checkpoint folder is a local one.
+        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run on one machine, so the shared checkpoint folder is a local one set here.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
     yield session
     session.stop()
