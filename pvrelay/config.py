@@ -82,3 +82,15 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     sc._pvrelay_shipped = True
+
+
+def spread_for_python(df):
+    """Round-robin ``df`` over the cluster's cores before a Python step when its input has fewer
+    splits than cores (one small file is one task).  Inputs of many files already arrive in
+    many splits and pass through unchanged; so do streams."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -79,6 +79,6 @@ def records_to_commands(
     cmds = translate.commands(regs)
     out_path = out_path or scratch_dir(spark, "records_to_commands")
     command_topic.write_command_folder(cmds, out_path)
-    return command_topic.read_command_folder(spark, out_path).select(
+    return command_topic.read_commands(spark, out_path).select(
         "key", "value", "src_partition", "src_offset", "src_timestamp"
     )
