@@ -32,8 +32,15 @@ def _col(c: str | Column) -> Column:
 
 
 def is_tombstone(registration: str | Column = "registration") -> Column:
-    """True when the record's whole value is NULL (a delete)."""
-    return _col(registration).isNull()
+    """True when the record's whole value is NULL (a delete).
+
+    Equivalent to ``registration IS NULL``; stated as "NULL, hence not an EPICS upsert" because
+    that reads the small ``source.kind`` leaf.  Parquet nested-column pruning then reads only
+    that leaf, where a test on the bare struct alone would read every field of it, multi-KB free
+    text included.
+    """
+    reg = _col(registration)
+    return reg.isNull() & ~is_epics(reg)
 
 
 def is_epics(registration: str | Column = "registration") -> Column:

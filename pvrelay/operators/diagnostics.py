@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pvrelay.config import DEFAULT_MICROS_PER_BLOCK, DEFAULT_OFFSETS_PER_BLOCK
 from pvrelay.functions import channel_of, is_epics, is_tombstone
-from pvrelay.operators.compaction import compact_command_log, current_registrations
+from pvrelay.operators.compaction import compact_command_log
 from pvrelay.operators.scan import offset_block, scan_before, time_block
 from pvrelay.operators.translate import RECORD_ORDER, classify, resolve
 
@@ -136,9 +136,22 @@ def channel_changes(
 
 
 def current_epics_channels(registrations: DataFrame) -> DataFrame:
-    """alarm, channel of every alarm whose current registration is an EPICS upsert."""
-    current = current_registrations(registrations)
-    return current.filter(is_epics()).select("alarm", channel_of().alias("channel"))
+    """alarm, channel of every alarm whose current registration is an EPICS upsert.
+
+    Only the source of each alarm's last record travels through the aggregate, not the whole
+    registration.
+    """
+    from pvrelay.operators.compaction import latest_per_key
+
+    slim = registrations.filter(F.col("alarm").isNotNull()).select(
+        "alarm",
+        "src_offset",
+        "src_partition",
+        is_epics().alias("epics"),
+        channel_of().alias("channel"),
+    )
+    latest = latest_per_key(slim, ["alarm"], ["src_offset", "src_partition"], ["epics", "channel"])
+    return latest.filter(F.col("epics")).select("alarm", "channel")
 
 
 def channel_collisions(registrations: DataFrame) -> DataFrame:
