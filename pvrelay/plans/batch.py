@@ -94,16 +94,27 @@ def registrations_to_commands(
     user: str | None = None,
     producer: str | None = None,
     host: str | None = None,
+    out_path: str | None = None,
     offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
 ) -> DataFrame:
-    """The flagship: the whole registration changelog translated into the channel-command log."""
-    return translate.translate(
+    """The flagship: the whole registration changelog translated into the channel-command log.
+
+    The commands are written as a table keyed by command key, in log order within each key, to
+    ``out_path`` (a fresh folder below the checkpoint folder by default), and read back.  Columns:
+    key, value, src_partition, src_offset, src_timestamp, timestamp, headers.
+    """
+    cmds = translate.translate(
         read_registrations(spark, tables_dir),
         user=user,
         producer=producer,
         host=host,
         offsets_per_block=offsets_per_block,
     )
+    out_path = out_path or scratch_dir(spark, "commands")
+    command_topic.write_command_folder(cmds, out_path)
+    return command_topic.read_commands(spark, out_path).select(
+        "key", "value", "src_partition", "src_offset", "src_timestamp", "timestamp", "headers"
+    )
 
 
 def processing_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
