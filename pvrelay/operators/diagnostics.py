@@ -338,3 +338,87 @@ __all__ = [
     "timestamp_inversions",
     "tombstone_flags",
 ]
+
+
+def live_command_drift(
+    command_log: DataFrame,
+    registrations: DataFrame,
+    offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
+) -> DataFrame:
+    """Keys whose live value in the archived command topic differs from a fresh translation.
+
+    Columns: key, archived_value, translated_value, status: 'missing' (live after translating the
+    registrations, absent from the compacted archive), 'extra' (live in the archive only) or
+    'stale' (live in both, with different values).  Keys compare exactly.
+    """
+    archived = compact_command_log(command_log).select(
+        "key", F.col("value").alias("archived_value")
+    )
+    translated = live_channels_after_translation(registrations, offsets_per_block).select(
+        "key", F.col("value").alias("translated_value")
+    )
+    both = archived.join(translated, "key", "full_outer")
+    status = (
+        F.when(F.col("archived_value").isNull(), F.lit("missing"))
+        .when(F.col("translated_value").isNull(), F.lit("extra"))
+        .when(F.col("archived_value") != F.col("translated_value"), F.lit("stale"))
+    )
+    return both.withColumn("status", status).filter(F.col("status").isNotNull())
+
+
+def alarm_activity(
+    registrations: DataFrame, offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK
+) -> DataFrame:
+    """Per named alarm: how its records translated, how often it changed channel, offset range.
+
+    Columns: alarm, src_partition, records, subscribes, unsubscribes, unmatched, ignored,
+    channel_changes, channels (distinct EPICS channels), first_offset, last_offset.  Distinct
+    records only; a tombstone or EPICS upsert without an alarm name raises.
+    """
+    from pvrelay.operators.translate import outcome_of
+
+    resolved = resolve(registrations, include_ignored=True, offsets_per_block=offsets_per_block)
+    named = resolved.filter(F.col("alarm").isNotNull()).withColumn("outcome", outcome_of())
+
+    def n(outcome):
+        return F.count(F.when(F.col("outcome") == outcome, F.lit(1)))
+
+    per_alarm = named.groupBy("alarm").agg(
+        F.min("src_partition").alias("src_partition"),
+        F.count(F.lit(1)).alias("records"),
+        n("subscribe").alias("subscribes"),
+        n("unsubscribe").alias("unsubscribes"),
+        n("unmatched").alias("unmatched"),
+        n("ignored").alias("ignored"),
+        F.min("src_offset").alias("first_offset"),
+        F.max("src_offset").alias("last_offset"),
+    )
+    channels = (
+        named.filter(F.col("kind") == "epics")
+        .select("alarm", "channel")
+        .distinct()
+        .groupBy("alarm")
+        .agg(F.count(F.lit(1)).alias("channels"))
+    )
+    changes = (
+        channel_changes(registrations, offsets_per_block)
+        .groupBy("alarm")
+        .agg(F.count(F.lit(1)).alias("channel_changes"))
+    )
+    return (
+        per_alarm.join(channels, "alarm", "left")
+        .join(changes, "alarm", "left")
+        .select(
+            "alarm",
+            "src_partition",
+            "records",
+            "subscribes",
+            "unsubscribes",
+            "unmatched",
+            "ignored",
+            F.coalesce("channel_changes", F.lit(0)).cast("long").alias("channel_changes"),
+            F.coalesce("channels", F.lit(0)).cast("long").alias("channels"),
+            "first_offset",
+            "last_offset",
+        )
+    )

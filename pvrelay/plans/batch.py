@@ -339,3 +339,15 @@ def blocking_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timestamp_inversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.timestamp_inversions(read_registrations(spark, tables_dir))
+
+
+def live_command_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose live value in the archived command topic differs from a fresh translation."""
+    return diagnostics.live_command_drift(
+        read_command_log(spark, tables_dir), read_registrations(spark, tables_dir)
+    )
+
+
+def alarm_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per alarm: translation outcomes, channel changes, distinct channels and offset range."""
+    return diagnostics.alarm_activity(read_registrations(spark, tables_dir))

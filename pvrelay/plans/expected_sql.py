@@ -296,3 +296,35 @@ SELECT '{"topic":"alarm-activations","channel":"' || cmd_channel || '"}' AS key,
   src_partition, src_offset, src_timestamp
 FROM resolved WHERE real = 1 AND cmd_channel IS NOT NULL"""
 )
+
+LIVE_COMMAND_DRIFT = (
+    "WITH archived AS ("
+    + COMPACTED_COMMAND_LOG
+    + "), translated AS ("
+    + LIVE_CHANNELS_AFTER_TRANSLATION
+    + """)
+SELECT coalesce(a.key, t.key) AS key, a.value AS archived_value, t.value AS translated_value,
+  CASE WHEN a.key IS NULL THEN 'missing' WHEN t.key IS NULL THEN 'extra' ELSE 'stale' END AS status
+FROM archived a FULL OUTER JOIN translated t ON a.key = t.key
+WHERE a.key IS NULL OR t.key IS NULL OR a.value <> t.value"""
+)
+
+ALARM_ACTIVITY = (
+    "WITH t AS ("
+    + TRANSLATION_TRACE
+    + "), c AS ("
+    + CHANNEL_CHANGES
+    + ")"
+    + """, r AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM alarm_registrations)
+SELECT t.alarm, min(t.src_partition) AS src_partition, count(*) AS records,
+  count(*) FILTER (WHERE outcome = 'subscribe') AS subscribes,
+  count(*) FILTER (WHERE outcome = 'unsubscribe') AS unsubscribes,
+  count(*) FILTER (WHERE outcome = 'unmatched') AS unmatched,
+  count(*) FILTER (WHERE outcome = 'ignored') AS ignored,
+  coalesce((SELECT count(*) FROM c WHERE c.alarm = t.alarm), 0) AS channel_changes,
+  coalesce((SELECT count(DISTINCT coalesce(r.registration.source.pv, 'null')) FROM r
+            WHERE r.alarm = t.alarm AND r.registration IS NOT NULL
+              AND r.registration.source.kind = 'EPICSSource'), 0) AS channels,
+  min(t.src_offset) AS first_offset, max(t.src_offset) AS last_offset
+FROM t WHERE t.alarm IS NOT NULL GROUP BY t.alarm"""
+)

@@ -37,6 +37,8 @@ CASES = [
     (batch.timestamp_inversions, sql.TIMESTAMP_INVERSIONS),
     (batch.merge_channel_state, sql.MERGED_CHANNEL_STATE),
     (batch.translate_resume, sql.RESUMED_COMMANDS),
+    (batch.live_command_drift, sql.LIVE_COMMAND_DRIFT),
+    (batch.alarm_activity, sql.ALARM_ACTIVITY),
 ]
 
 
