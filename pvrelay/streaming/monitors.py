@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvrelay.sources import versioned
+from pvrelay.operators.compaction import latest_per_key
+from pvrelay.sources import command_topic, versioned
 from pvrelay.streaming.translate import stream_outcomes
 
 
@@ -36,23 +37,43 @@ def latest_commands(command_log: DataFrame) -> DataFrame:
 LIVE_SCHEMA = "key string, value string, partition int, offset bigint"
 
 
-def live_table_sink(root: str):
-    """Maintain a versioned live table from update-mode batches of :func:`latest_commands`.
+def live_changes_sink(root: str):
+    """Sink for update-mode batches of :func:`latest_commands`: append each batch's changed keys.
 
-    Version ``batch_id`` is the previous committed version with the batch's keys replaced, and
-    keys whose latest command is a delete removed.  A retried batch rewrites the same version
-    from the same predecessor, so retries are idempotent.
+    A micro-batch writes only the keys it changed, deletes included (NULL value), to
+    ``<root>/changes/batch=<id>``; a retried batch overwrites its own folder.  The cost of a
+    batch is the size of its change, not of the table.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = versioned.read_latest(spark, root, LIVE_SCHEMA, before=batch_id)
-        changed = batch.select("key", "value", "partition", "offset")
-        upserts = changed.filter(F.col("value").isNotNull())
-        if previous is None:
-            merged = upserts
-        else:
-            merged = previous.join(changed.select("key"), "key", "left_anti").unionByName(upserts)
-        versioned.write_version(merged, root, batch_id)
+        batch.select("key", "value", "partition", "offset").write.mode("overwrite").parquet(
+            command_topic.batch_folder(f"{root}/changes", batch_id)
+        )
 
     return sink
+
+
+def read_live_table(spark, root: str) -> DataFrame:
+    """The maintained live table: per key its latest change, keys whose latest is a delete
+    removed.  Starts from the newest snapshot, if any, and applies the changes after it."""
+    changes = spark.read.schema(LIVE_SCHEMA + ", batch long").parquet(f"{root}/changes")
+    snapshots = versioned.committed_versions(spark, f"{root}/snapshots")
+    if snapshots:
+        base = versioned.read_latest(spark, f"{root}/snapshots", LIVE_SCHEMA)
+        changes = changes.filter(F.col("batch") > snapshots[-1]).drop("batch").unionByName(base)
+    else:
+        changes = changes.drop("batch")
+    latest = latest_per_key(changes, ["key"], ["offset", "partition"], ["value"])
+    return latest.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset")
+
+
+def snapshot_live_table(spark, root: str, upto_batch: int) -> None:
+    """Fold all changes up to ``upto_batch`` into a snapshot, so reads stay short."""
+    changes = spark.read.schema(LIVE_SCHEMA + ", batch long").parquet(f"{root}/changes")
+    upto = changes.filter(F.col("batch") <= upto_batch).drop("batch")
+    latest = latest_per_key(upto, ["key"], ["offset", "partition"], ["value"])
+    versioned.write_version(
+        latest.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset"),
+        f"{root}/snapshots",
+        upto_batch,
+    )
