@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvrelay.config import DEFAULT_MICROS_PER_BLOCK, DEFAULT_OFFSETS_PER_BLOCK
-from pvrelay.functions import channel_of, is_epics, is_tombstone
-from pvrelay.operators.compaction import compact_command_log
+from pvrelay.functions import channel_of, command_key, command_value, is_epics, is_tombstone
+from pvrelay.operators.compaction import compact_command_log, latest_per_key
 from pvrelay.operators.scan import offset_block, scan_before, time_block
-from pvrelay.operators.translate import RECORD_ORDER, classify, resolve
+from pvrelay.operators.translate import RECORD_ORDER, outcome_of, resolve
 
 LOG_ORDER = ["src_timestamp", "src_partition", "src_offset"]
 
@@ -141,8 +141,6 @@ def current_epics_channels(registrations: DataFrame) -> DataFrame:
     Only the source of each alarm's last record travels through the aggregate, not the whole
     registration.
     """
-    from pvrelay.operators.compaction import latest_per_key
-
     slim = registrations.filter(F.col("alarm").isNotNull()).select(
         "alarm",
         "src_offset",
@@ -215,8 +213,6 @@ def foreign_unsubscribes(
     channel are scanned in log order in time blocks, so a widely shared channel is not sorted in
     one task.
     """
-    from pvrelay.functions import command_key
-
     rekeyed = resolve(registrations, offsets_per_block=offsets_per_block).filter(
         F.col("channel").isNotNull()
     )
@@ -256,9 +252,6 @@ def live_channels_after_translation(
     Columns: key, value, channel, alarm.  The input is never compacted first: compacting
     "register, delete" leaves a lone delete that translates to nothing.
     """
-    from pvrelay.functions import command_key, command_value
-    from pvrelay.operators.compaction import latest_per_key
-
     cmds = (
         resolve(registrations, offsets_per_block=offsets_per_block)
         .filter(F.col("channel").isNotNull())
@@ -322,23 +315,6 @@ def channel_projection(registrations: DataFrame) -> DataFrame:
     return registrations.select("src_partition", "src_offset", channel_of().alias("channel"))
 
 
-__all__ = [
-    "archive_duplicates",
-    "blocking_null_keys",
-    "channel_changes",
-    "channel_churn",
-    "channel_collisions",
-    "channel_projection",
-    "channel_reconciliation",
-    "classify",
-    "foreign_unsubscribes",
-    "live_channels_after_translation",
-    "orphaned_subscriptions",
-    "partition_offsets",
-    "timestamp_inversions",
-    "tombstone_flags",
-]
-
 
 def live_command_drift(
     command_log: DataFrame,
@@ -375,8 +351,6 @@ def alarm_activity(
     channel_changes, channels (distinct EPICS channels), first_offset, last_offset.  Distinct
     records only; a tombstone or EPICS upsert without an alarm name raises.
     """
-    from pvrelay.operators.translate import outcome_of
-
     resolved = resolve(registrations, include_ignored=True, offsets_per_block=offsets_per_block)
     named = resolved.filter(F.col("alarm").isNotNull()).withColumn("outcome", outcome_of())
 
