@@ -84,3 +84,32 @@ def kafka_stream_options(
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts
+
+
+def kafka_replay_options(
+    bootstrap_servers: str,
+    topic: str,
+    bounds: dict[int, tuple[int | str, int | str]] | None = None,
+) -> dict[str, str]:
+    """Options for a bounded ``spark.read.format("kafka")`` replay of ``topic``.
+
+    ``bounds`` maps a partition to (start inclusive, end exclusive), where ``'earliest'`` and
+    ``'latest'`` stand for the partition's ends; without bounds the whole topic is read.
+    """
+    import json
+
+    opts = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "endingOffsets": "latest",
+    }
+    if bounds:
+        start = {str(p): (-2 if s in (None, "earliest") else int(s)) for p, (s, _) in bounds.items()}
+        end = {str(p): (-1 if e in (None, "latest") else int(e)) for p, (_, e) in bounds.items()}
+        opts.pop("subscribe")
+        opts["assign"] = json.dumps({topic: sorted(int(p) for p in bounds)})
+        opts["startingOffsets"] = json.dumps({topic: start})
+        opts["endingOffsets"] = json.dumps({topic: end})
+    return opts
