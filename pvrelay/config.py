@@ -63,17 +63,17 @@ def build_session(app_name: str = "pvrelay", master: str | None = None) -> Spark
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers, once per Spark context.
+    """Make this package importable in Python workers of a single-machine session.
 
-    Jobs whose tasks run Python (Arrow-batched codecs, pandas state functions) need it there.
-    Installing the package on every node, or passing it with ``--py-files``, also works; then
-    this is a no-op because executors already import it.
+    Jobs whose tasks run Python (Arrow-batched codecs, pandas state functions) need it there.  On
+    a cluster the package is installed on the nodes or passed with ``--py-files`` and this does
+    nothing; on a local master it is zipped once and added with ``addPyFile``.
     """
     import os
     import shutil
 
     sc = spark.sparkContext
-    if getattr(sc, "_pvrelay_shipped", False):
+    if getattr(sc, "_pvrelay_shipped", False) or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="pvrelay-pyfiles-")

@@ -8,22 +8,36 @@ from pyspark.sql import functions as F
 from pvrelay.config import scratch_dir
 from pvrelay.operators import translate
 from pvrelay.sources import avro, command_topic
-from pvrelay.sources.tables import read_records, read_registrations, read_schema_versions
+from pvrelay.sources.tables import (
+    kafka_replay_options,
+    read_records,
+    read_registrations,
+    read_schema_versions,
+)
 
 
 def changelog_replay(
     spark: SparkSession,
     tables_dir: str,
     bounds: dict[int, tuple[int | str, int | str]] | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = "alarm-registrations",
 ) -> DataFrame:
     """Records between offsets per partition, as a console consumer prints them.
 
     ``bounds`` maps a partition to (start inclusive, end exclusive); ``'earliest'`` and
     ``'latest'`` (the defaults) mean the partition's first offset and one past its last.  A
     partition missing from a non-empty ``bounds`` is not read.  Columns: partition, offset, key
-    (UTF-8, invalid bytes as U+FFFD), value (bytes unchanged), timestamp.
+    (UTF-8, invalid bytes as U+FFFD), value (bytes unchanged), timestamp.  With
+    ``bootstrap_servers`` the live topic is read instead of the archived table, with the bounds
+    pushed to the Kafka source.
     """
-    records = read_records(spark, tables_dir)
+    if bootstrap_servers:
+        opts = kafka_replay_options(bootstrap_servers, topic, bounds)
+        records = spark.read.format("kafka").options(**opts).load()
+        bounds = None
+    else:
+        records = read_records(spark, tables_dir)
     if bounds:
         cond = F.lit(False)
         for part, (start, end) in bounds.items():
