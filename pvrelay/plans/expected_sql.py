@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the batch jobs return.
 
 Each constant runs over views named after the tables (alarm_registrations, command_log,
 channel_state, ...) and spells out a job's result the slow, obvious way: one window per whole

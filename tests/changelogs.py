@@ -17,7 +17,7 @@ VALUE = '{{"mask":"a","outkey":"{}"}}'
 
 
 def registration(kind: str, pv: str | None = None):
-    """The registration struct of the reference's test record, with the given source."""
+    """A typical registration (action "base", location ["INJ"], screen "/") with the given source."""
     return ((kind, pv), "base", ["INJ"], "/")
 
 

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, on generated tables and on the dirty copy."""
+"""Every batch job against its expected-result SQL, on generated tables and on the dirty copy."""
 
 import pytest
 

@@ -14,7 +14,7 @@ from pvrelay.sources.tables import read_registrations, read_schema_versions
 from tests.conftest import data_dir
 from tests.helpers import norm
 
-# Writer schema of the reference's test record, with an extra non-EPICS branch.
+# A minimal writer schema for registrations: an EPICS and a non-EPICS source branch, three fields.
 STANDIN = {
     "type": "record", "name": "Alarm", "fields": [
         {"name": "source", "type": [
