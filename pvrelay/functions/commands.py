@@ -92,9 +92,10 @@ def processing_timestamp() -> Column:
     """Wall-clock processing time at millisecond precision.
 
     Spark fixes ``current_timestamp()`` once per query or micro-batch, so commands of one batch
-    share it.
+    share it.  It is rounded up to the millisecond, so the stamp never precedes the run.
     """
-    return F.date_trunc("millisecond", F.current_timestamp())
+    micros = F.unix_micros(F.current_timestamp())
+    return F.timestamp_micros(micros + (1000 - micros % 1000) % 1000)
 
 
 def default_user() -> str:

@@ -91,13 +91,13 @@ def test_command_log_replay_range_and_order(spark):
 
 def test_processing_timestamp_within_the_run(spark):
     d = data_dir("sf0.001")
-    before = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    before = dt.datetime.now(dt.timezone.utc)
     rows_ = batch.processing_timestamps(spark, d).collect()
     after = dt.datetime.now(dt.timezone.utc)
     assert len(rows_) == len(_commands_by_sql(d))
     for r in rows_:
         ts = r.timestamp.replace(tzinfo=dt.timezone.utc) if r.timestamp.tzinfo is None else r.timestamp
-        assert before - dt.timedelta(seconds=1) <= ts <= after
+        assert before <= ts <= after
         assert ts.microsecond % 1000 == 0
 
 
