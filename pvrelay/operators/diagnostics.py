@@ -349,50 +349,33 @@ def alarm_activity(
 
     Columns: alarm, src_partition, records, subscribes, unsubscribes, unmatched, ignored,
     channel_changes, channels (distinct EPICS channels), first_offset, last_offset.  Distinct
-    records only; a tombstone or EPICS upsert without an alarm name raises.
+    records only; a tombstone or EPICS upsert without an alarm name raises.  One blocked scan
+    resolves every record and its previous EPICS channel; one aggregate per alarm does the rest.
     """
-    resolved = resolve(registrations, include_ignored=True, offsets_per_block=offsets_per_block)
+    resolved = resolve(
+        registrations,
+        include_ignored=True,
+        offsets_per_block=offsets_per_block,
+        keep_previous=True,
+    )
     named = resolved.filter(F.col("alarm").isNotNull()).withColumn("outcome", outcome_of())
+    epics = F.col("kind") == "epics"
+    changed = epics & F.col("previous_channel").isNotNull() & (
+        F.col("previous_channel") != F.col("channel")
+    )
 
-    def n(outcome):
-        return F.count(F.when(F.col("outcome") == outcome, F.lit(1)))
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
 
-    per_alarm = named.groupBy("alarm").agg(
+    return named.groupBy("alarm").agg(
         F.min("src_partition").alias("src_partition"),
         F.count(F.lit(1)).alias("records"),
-        n("subscribe").alias("subscribes"),
-        n("unsubscribe").alias("unsubscribes"),
-        n("unmatched").alias("unmatched"),
-        n("ignored").alias("ignored"),
+        n(F.col("outcome") == "subscribe").alias("subscribes"),
+        n(F.col("outcome") == "unsubscribe").alias("unsubscribes"),
+        n(F.col("outcome") == "unmatched").alias("unmatched"),
+        n(F.col("outcome") == "ignored").alias("ignored"),
+        n(changed).alias("channel_changes"),
+        F.count_distinct(F.when(epics, F.col("channel"))).alias("channels"),
         F.min("src_offset").alias("first_offset"),
         F.max("src_offset").alias("last_offset"),
     )
-    channels = (
-        named.filter(F.col("kind") == "epics")
-        .select("alarm", "channel")
-        .distinct()
-        .groupBy("alarm")
-        .agg(F.count(F.lit(1)).alias("channels"))
-    )
-    changes = (
-        channel_changes(registrations, offsets_per_block)
-        .groupBy("alarm")
-        .agg(F.count(F.lit(1)).alias("channel_changes"))
-    )
-    return (
-        per_alarm.join(channels, "alarm", "left")
-        .join(changes, "alarm", "left")
-        .select(
-            "alarm",
-            "src_partition",
-            "records",
-            "subscribes",
-            "unsubscribes",
-            "unmatched",
-            "ignored",
-            F.coalesce("channel_changes", F.lit(0)).cast("long").alias("channel_changes"),
-            F.coalesce("channels", F.lit(0)).cast("long").alias("channels"),
-            "first_offset",
-            "last_offset",
-        )
-    )

@@ -64,6 +64,7 @@ def resolve(
     seed_state: DataFrame | None = None,
     include_ignored: bool = False,
     offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
+    keep_previous: bool = False,
 ) -> DataFrame:
     """One row per distinct record with the channel its command uses.
 
@@ -71,7 +72,8 @@ def resolve(
     ``channel`` is their own channel; for T rows it is the channel of the alarm's latest earlier E
     (or of ``seed_state``), NULL when unmatched.  Other upserts are dropped before the shuffle
     unless ``include_ignored``.  ``seed_state`` has columns alarm, pv: each alarm's channel before
-    the first record of this changelog.
+    the first record of this changelog.  ``keep_previous`` adds previous_channel: the channel of
+    the alarm's latest EPICS upsert strictly before each row.
     """
     rows = registrations
     if not include_ignored:
@@ -94,7 +96,10 @@ def resolve(
     resolved = F.when(F.col("kind") == "tombstone", F.col("_earlier_channel")).otherwise(
         F.col("channel")
     )
-    return scanned.withColumn("channel", resolved).drop("_earlier_channel")
+    out = scanned.withColumn("channel", resolved)
+    if keep_previous:
+        return out.withColumnRenamed("_earlier_channel", "previous_channel")
+    return out.drop("_earlier_channel")
 
 
 def rekey_by_channel(
