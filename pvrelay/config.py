@@ -99,3 +99,15 @@ def spread_for_python(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def written_copy(df, job: str):
+    """Write ``df`` once below the checkpoint folder and read it back.
+
+    Cuts lineage: a derived DataFrame consumed twice is computed once, and recovery after a lost
+    executor restarts from the written table instead of the whole plan.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

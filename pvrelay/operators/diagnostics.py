@@ -206,12 +206,14 @@ def foreign_unsubscribes(
     registrations: DataFrame,
     offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
     micros_per_block: int = DEFAULT_MICROS_PER_BLOCK,
+    materialize=None,
 ) -> DataFrame:
     """Unsubscribes whose key was last subscribed (in log order) by a different alarm.
 
     Columns: src_partition, src_offset, key, deleting_alarm, owner_alarm.  Commands of a shared
     channel are scanned in log order in time blocks, so a widely shared channel is not sorted in
-    one task.
+    one task.  The scan reads the commands twice (block summaries and rows); ``materialize``
+    (DataFrame -> DataFrame), for example a written copy, computes them once.
     """
     rekeyed = resolve(registrations, offsets_per_block=offsets_per_block).filter(
         F.col("channel").isNotNull()
@@ -222,6 +224,8 @@ def foreign_unsubscribes(
         (F.col("kind") == "tombstone").alias("is_delete"),
         *LOG_ORDER,
     ).withColumn("subscriber", F.when(~F.col("is_delete"), F.col("alarm")))
+    if materialize is not None:
+        cmds = materialize(cmds)
     scanned = scan_before(
         cmds,
         keys=["key"],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvrelay import schemas
-from pvrelay.config import DEFAULT_OFFSETS_PER_BLOCK, scratch_dir, ship_package
+from pvrelay.config import DEFAULT_OFFSETS_PER_BLOCK, scratch_dir, ship_package, written_copy
 from pvrelay.functions import (
     channel_of,
     command_key,
@@ -308,7 +308,14 @@ def channel_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def foreign_unsubscribes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.foreign_unsubscribes(read_registrations(spark, tables_dir))
+    """Unsubscribes that remove a channel whose latest subscription came from another alarm.
+
+    The translated commands are written once below the checkpoint folder and scanned from there.
+    """
+    return diagnostics.foreign_unsubscribes(
+        read_registrations(spark, tables_dir),
+        materialize=lambda cmds: written_copy(cmds, "foreign_unsubscribes"),
+    )
 
 
 def orphaned_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
