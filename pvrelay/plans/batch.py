@@ -260,12 +260,12 @@ def translate_resume(
 
 
 def write_command_topic(
-    spark: SparkSession, tables_dir: str, out_path: str | None = None, retry: bool = True
+    spark: SparkSession, tables_dir: str, out_path: str | None = None, retry: bool = False
 ) -> DataFrame:
     """Write the translated commands as a folder-backed command topic and read them back.
 
-    The batch is written twice when ``retry`` is set, to show that a retried batch replaces its
-    earlier attempt.  Returns key, value, headers, src_offset, seq (position within the key in
+    A retried batch replaces its earlier attempt (``retry`` writes the batch a second time to
+    exercise that).  Returns key, value, headers, src_offset, seq (position within the key in
     written order).
     """
     cmds = translate.translate(read_registrations(spark, tables_dir))

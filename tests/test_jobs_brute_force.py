@@ -112,7 +112,7 @@ def test_provenance_headers_on_every_command(spark):
 
 def test_write_command_topic_sequence(spark):
     d = data_dir("sf0.01")
-    got = batch.write_command_topic(spark, d).collect()
+    got = batch.write_command_topic(spark, d, retry=True).collect()
     cmds = _commands_by_sql(d)
     assert len(got) == len(cmds)
     ts = {off: t for _, _, p, off, t in cmds}
