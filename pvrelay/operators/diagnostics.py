@@ -383,3 +383,61 @@ def alarm_activity(
         F.min("src_offset").alias("first_offset"),
         F.max("src_offset").alias("last_offset"),
     )
+
+
+def subscription_spans(
+    registrations: DataFrame,
+    offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
+    micros_per_block: int = DEFAULT_MICROS_PER_BLOCK,
+    materialize=None,
+) -> DataFrame:
+    """How long each subscription lasted: every subscribe command with the next command on its key.
+
+    Columns: key, alarm, src_partition, src_offset, subscribed_at (the subscribe's create time),
+    ended_at (create time of the next command on the key in log order, NULL while still live),
+    ended_by ('unsubscribe', 'resubscribe' or NULL).  The next command is found with a blocked
+    scan over the commands in reverse log order, so a busy channel is never sorted in one task.
+    """
+    cmds = (
+        resolve(registrations, offsets_per_block=offsets_per_block)
+        .filter(F.col("channel").isNotNull())
+        .select(
+            command_key("channel").alias("key"),
+            "alarm",
+            (F.col("kind") == "tombstone").alias("is_delete"),
+            *LOG_ORDER,
+        )
+    )
+    if materialize is not None:
+        cmds = materialize(cmds)
+    # Reverse log order: "before" in this order is "after" in log order.
+    reverse = cmds.select(
+        "*",
+        (-F.unix_micros("src_timestamp")).alias("_rt"),
+        (-F.col("src_partition")).alias("_rp"),
+        (-F.col("src_offset")).alias("_ro"),
+        F.struct(
+            F.col("src_timestamp").alias("at"), F.col("is_delete").alias("delete")
+        ).alias("_this"),
+    )
+    scanned = scan_before(
+        reverse,
+        keys=["key"],
+        order=["_rt", "_rp", "_ro"],
+        block=F.floor(F.col("_rt") / F.lit(micros_per_block)).cast("long"),
+        value="_this",
+        out="_next",
+        how="last",
+    )
+    return scanned.filter(~F.col("is_delete")).select(
+        "key",
+        "alarm",
+        "src_partition",
+        "src_offset",
+        F.col("src_timestamp").alias("subscribed_at"),
+        F.col("_next.at").alias("ended_at"),
+        F.when(F.col("_next").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_next.delete"), F.lit("unsubscribe"))
+        .otherwise(F.lit("resubscribe"))
+        .alias("ended_by"),
+    )

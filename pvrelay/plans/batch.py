@@ -358,3 +358,11 @@ def live_command_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alarm_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per alarm: translation outcomes, channel changes, distinct channels and offset range."""
     return diagnostics.alarm_activity(read_registrations(spark, tables_dir))
+
+
+def subscription_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscribe command with when and how it ended (next command on its key)."""
+    return diagnostics.subscription_spans(
+        read_registrations(spark, tables_dir),
+        materialize=lambda cmds: written_copy(cmds, "subscription_spans"),
+    )

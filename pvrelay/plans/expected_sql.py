@@ -328,3 +328,19 @@ SELECT t.alarm, min(t.src_partition) AS src_partition, count(*) AS records,
   min(t.src_offset) AS first_offset, max(t.src_offset) AS last_offset
 FROM t WHERE t.alarm IS NOT NULL GROUP BY t.alarm"""
 )
+
+SUBSCRIPTION_SPANS = (
+    _RESOLVED
+    + """,
+spans AS (
+  SELECT *,
+    lead(src_timestamp) OVER w AS ended_at,
+    lead(is_delete) OVER w AS next_is_delete
+  FROM commands
+  WINDOW w AS (PARTITION BY key ORDER BY src_timestamp, src_partition, src_offset)
+)
+SELECT key, alarm, src_partition, src_offset, src_timestamp AS subscribed_at, ended_at,
+  CASE WHEN next_is_delete IS NULL THEN NULL
+       WHEN next_is_delete THEN 'unsubscribe' ELSE 'resubscribe' END AS ended_by
+FROM spans WHERE NOT is_delete"""
+)

@@ -39,6 +39,7 @@ CASES = [
     (batch.translate_resume, sql.RESUMED_COMMANDS),
     (batch.live_command_drift, sql.LIVE_COMMAND_DRIFT),
     (batch.alarm_activity, sql.ALARM_ACTIVITY),
+    (batch.subscription_spans, sql.SUBSCRIPTION_SPANS),
 ]
 
 

@@ -29,12 +29,18 @@ CASES = [
         lambda r: diagnostics.live_channels_after_translation(r, offsets_per_block=16),
         sql.LIVE_CHANNELS_AFTER_TRANSLATION,
     ),
+    (
+        lambda r: diagnostics.subscription_spans(
+            r, offsets_per_block=16, micros_per_block=60_000_000
+        ),
+        sql.SUBSCRIPTION_SPANS,
+    ),
 ]
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[
     "commands", "trace", "channel_changes", "timestamp_inversions", "foreign_unsubscribes",
-    "live_after_translation"])
+    "live_after_translation", "subscription_spans"])
 def test_tiny_blocks_match_sql(spark, job, query):
     d = data_dir("sf0.01")
     assert_same(job(read_registrations(spark, d)), d, query)
