@@ -441,3 +441,46 @@ def subscription_spans(
         .otherwise(F.lit("resubscribe"))
         .alias("ended_by"),
     )
+
+
+def source_transitions(
+    registrations: DataFrame, offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK
+) -> DataFrame:
+    """Records where an alarm's source changes from its previous record.
+
+    A record's source state is (kind, channel): kind is ``registration.source.kind`` (NULL for a
+    NULL source) or 'tombstone' for a delete; channel is the EPICS channel ('null' for a NULL pv)
+    or NULL.  One row per distinct record of a named alarm whose state differs from the alarm's
+    previous record in offset order: alarm, src_partition, src_offset, old_kind, old_channel,
+    new_kind, new_channel.  An alarm's first record gives no row.  Moves from EPICS to another
+    kind are the ones that leave their channel subscribed.
+    """
+    kind = F.when(is_tombstone(), F.lit("tombstone")).otherwise(F.col("registration.source.kind"))
+    rows = registrations.filter(F.col("alarm").isNotNull()).select(
+        "alarm",
+        "src_partition",
+        "src_offset",
+        F.struct(kind.alias("kind"), channel_of().alias("channel")).alias("state"),
+    )
+    scanned = scan_before(
+        rows,
+        keys=["alarm"],
+        order=RECORD_ORDER,
+        block=offset_block("src_offset", offsets_per_block),
+        value="state",
+        out="previous",
+        how="last",
+        drop_copies=True,
+    )
+    same = F.col("previous.kind").eqNullSafe(F.col("state.kind")) & F.col(
+        "previous.channel"
+    ).eqNullSafe(F.col("state.channel"))
+    return scanned.filter(F.col("previous").isNotNull() & ~same).select(
+        "alarm",
+        "src_partition",
+        "src_offset",
+        F.col("previous.kind").alias("old_kind"),
+        F.col("previous.channel").alias("old_channel"),
+        F.col("state.kind").alias("new_kind"),
+        F.col("state.channel").alias("new_channel"),
+    )

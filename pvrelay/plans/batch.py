@@ -366,3 +366,8 @@ def subscription_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_registrations(spark, tables_dir),
         materialize=lambda cmds: written_copy(cmds, "subscription_spans"),
     )
+
+
+def source_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records where an alarm's source kind or EPICS channel changes from its previous record."""
+    return diagnostics.source_transitions(read_registrations(spark, tables_dir))

@@ -344,3 +344,22 @@ SELECT key, alarm, src_partition, src_offset, src_timestamp AS subscribed_at, en
        WHEN next_is_delete THEN 'unsubscribe' ELSE 'resubscribe' END AS ended_by
 FROM spans WHERE NOT is_delete"""
 )
+
+SOURCE_TRANSITIONS = """
+WITH records AS (
+  SELECT DISTINCT ON (src_partition, src_offset)
+    alarm, src_partition, src_offset,
+    CASE WHEN registration IS NULL THEN 'tombstone' ELSE registration.source.kind END AS kind,
+    CASE WHEN registration IS NOT NULL AND registration.source.kind = 'EPICSSource'
+         THEN coalesce(registration.source.pv, 'null') END AS channel
+  FROM alarm_registrations WHERE alarm IS NOT NULL
+),
+ordered AS (
+  SELECT *, lag(kind) OVER w AS old_kind, lag(channel) OVER w AS old_channel,
+    row_number() OVER w AS n
+  FROM records WINDOW w AS (PARTITION BY alarm ORDER BY src_offset, src_partition)
+)
+SELECT alarm, src_partition, src_offset, old_kind, old_channel, kind AS new_kind,
+  channel AS new_channel
+FROM ordered
+WHERE n > 1 AND (old_kind IS DISTINCT FROM kind OR old_channel IS DISTINCT FROM channel)"""

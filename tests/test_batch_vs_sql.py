@@ -40,6 +40,7 @@ CASES = [
     (batch.live_command_drift, sql.LIVE_COMMAND_DRIFT),
     (batch.alarm_activity, sql.ALARM_ACTIVITY),
     (batch.subscription_spans, sql.SUBSCRIPTION_SPANS),
+    (batch.source_transitions, sql.SOURCE_TRANSITIONS),
 ]
 
 
@@ -79,6 +80,7 @@ ODD_CASES = [
     (batch.archive_duplicates, sql.ARCHIVE_DUPLICATES),
     (batch.blocking_null_keys, sql.BLOCKING_NULL_KEYS),
     (batch.timestamp_inversions, sql.TIMESTAMP_INVERSIONS),
+    (batch.source_transitions, sql.SOURCE_TRANSITIONS),
 ]
 
 
