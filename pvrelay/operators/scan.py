@@ -4,8 +4,8 @@ A window ``partitionBy(key).orderBy(pos)`` sorts each key's whole history in one
 single alarm or channel holds a third of a 100 TB log that task never finishes.  The scans here
 split each key's rows into blocks of consecutive positions and work in two levels:
 
-1. Per (key, block), a partial aggregate summarises the block (its last non-NULL value, or its
-   maximum).  Summaries are tiny: one row per block.
+1. Per (key, block), a partial aggregate summarises the block (its last non-NULL value, its
+   maximum or its sum).  Summaries are tiny: one row per block.
 2. A window over the summaries, partitioned by key alone, carries the summary of all earlier
    blocks into each block.  It sorts one short row per block, never the rows themselves.
 3. The carried value is added to its block as one synthetic leading row, and a window
@@ -56,12 +56,12 @@ def scan_before(
 ) -> DataFrame:
     """Add ``out``: an aggregate of ``value`` over the rows of the same key strictly before each row.
 
-    ``how="last"`` gives the last non-NULL ``value`` in ``order`` (a forward fill / backward as-of
-    lookup); ``how="max"`` gives the running maximum and ``how="sum"`` the running sum.  ``block`` must not decrease along
-    ``order`` within a key.  ``seed`` holds ``keys`` and ``value`` for a value that precedes every
-    row of its key (saved state from an earlier run).  With ``drop_copies``, rows whose ``order``
-    equals the previous row's are copies of one record and all but one are dropped; ``order``
-    must then identify a record within a key.
+    ``how="last"`` gives the last non-NULL ``value`` in ``order`` (a forward fill, or a backward
+    as-of lookup); ``how="max"`` gives the running maximum and ``how="sum"`` the running sum.
+    ``block`` must not decrease along ``order`` within a key.  ``seed`` holds ``keys`` and
+    ``value`` for a value that precedes every row of its key (saved state from an earlier run).
+    With ``drop_copies``, rows whose ``order`` equals the previous row's are copies of one record
+    and all but one are dropped; ``order`` must then identify a record within a key.
     """
     if how not in ("last", "max", "sum"):
         raise ValueError(f"unknown scan aggregate {how!r}")
