@@ -54,7 +54,7 @@ def scan_before(
     seed: DataFrame | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
-    """Add ``out``: an aggregate of ``value`` over the rows of the same key strictly before each row.
+    """Add ``out``: an aggregate of ``value`` over the same key's rows strictly before each row.
 
     ``how="last"`` gives the last non-NULL ``value`` in ``order`` (a forward fill, or a backward
     as-of lookup); ``how="max"`` gives the running maximum and ``how="sum"`` the running sum.

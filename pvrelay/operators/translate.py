@@ -218,7 +218,8 @@ def outcome_counts(
 def resolve_tombstones(
     registrations: DataFrame, offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK
 ) -> DataFrame:
-    """Matched deletes with the channel they unsubscribe: alarm, src_partition, src_offset, channel."""
+    """Matched deletes and the channel they unsubscribe: alarm, src_partition, src_offset, channel.
+    """
     return (
         resolve(registrations, offsets_per_block=offsets_per_block)
         .filter((F.col("kind") == "tombstone") & F.col("channel").isNotNull())

@@ -1 +1 @@
-"""Whole jobs over a folder of tables: each takes ``(spark, tables_dir)`` and returns a DataFrame."""
+"""Whole jobs over a folder of tables; each takes ``(spark, tables_dir)``, returns a DataFrame."""

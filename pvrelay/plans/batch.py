@@ -74,7 +74,10 @@ def command_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rekey_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-keyed changelog before JSON formatting: channel, alarm, is_delete, src_partition, src_offset."""
+    """Re-keyed changelog before JSON formatting.
+
+    Columns: channel, alarm, is_delete, src_partition, src_offset.
+    """
     return translate.rekey_by_channel(read_registrations(spark, tables_dir)).drop("src_timestamp")
 
 

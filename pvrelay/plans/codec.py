@@ -58,13 +58,17 @@ def changelog_replay(
 
 
 def validate_record_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per raw record: frame status, whether the key is missing, and whether it blocks translation."""
-    return avro.validate_frames(read_records(spark, tables_dir), read_schema_versions(spark, tables_dir))
+    """Per raw record: frame status, whether the key is missing, whether it blocks translation."""
+    return avro.validate_frames(
+        read_records(spark, tables_dir), read_schema_versions(spark, tables_dir)
+    )
 
 
 def decode_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records decoded into typed registration rows with their registered writer schemas."""
-    return avro.decode_records(read_records(spark, tables_dir), read_schema_versions(spark, tables_dir))
+    return avro.decode_records(
+        read_records(spark, tables_dir), read_schema_versions(spark, tables_dir)
+    )
 
 
 def encode_registrations(

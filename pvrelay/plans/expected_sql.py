@@ -267,7 +267,8 @@ MERGED_CHANNEL_STATE = (
     "WITH latest AS ("
     + LATEST_EPICS_REGISTRATION
     + """)
-SELECT coalesce(l.alarm, s.alarm) AS alarm, CASE WHEN l.alarm IS NOT NULL THEN l.pv ELSE s.pv END AS pv
+SELECT coalesce(l.alarm, s.alarm) AS alarm,
+  CASE WHEN l.alarm IS NOT NULL THEN l.pv ELSE s.pv END AS pv
 FROM channel_state s FULL OUTER JOIN latest l ON s.alarm = l.alarm"""
 )
 

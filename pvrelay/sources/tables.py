@@ -106,7 +106,9 @@ def kafka_replay_options(
         "endingOffsets": "latest",
     }
     if bounds:
-        start = {str(p): (-2 if s in (None, "earliest") else int(s)) for p, (s, _) in bounds.items()}
+        start = {
+            str(p): (-2 if s in (None, "earliest") else int(s)) for p, (s, _) in bounds.items()
+        }
         end = {str(p): (-1 if e in (None, "latest") else int(e)) for p, (_, e) in bounds.items()}
         opts.pop("subscribe")
         opts["assign"] = json.dumps({topic: sorted(int(p) for p in bounds)})
