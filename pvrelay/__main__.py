@@ -2,6 +2,7 @@
 
     python -m pvrelay <job> <tables_dir> <out_dir> [--format parquet|json]
 
+``<out_dir>`` must not exist yet; nothing is overwritten.
 ``<job>`` is any function of :mod:`pvrelay.plans.batch`, :mod:`pvrelay.plans.codec` or
 :mod:`pvrelay.plans.streams` (for example ``registrations_to_commands`` or
 ``live_channels_after_translation``).
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     job = find_job(a.job)
     spark = build_session(f"pvrelay-{a.job}")
-    job(spark, a.tables_dir).write.mode("overwrite").format(a.format).save(a.out_dir)
+    job(spark, a.tables_dir).write.mode("errorifexists").format(a.format).save(a.out_dir)
     spark.stop()
 
 

@@ -76,13 +76,15 @@ def encode_registrations(
 ) -> DataFrame:
     """Typed registrations encoded as framed Avro records under schema id 1.
 
-    Rows the schema cannot represent are written to a reject table (``rejects_path``, or a fresh
-    folder below the checkpoint folder) instead of the result.
+    Rows the schema cannot represent are written to a reject table (``rejects_path``, which must
+    not exist yet, or a fresh folder below the checkpoint folder) instead of the result.
     """
     records, rejects = avro.encode_registrations(
         read_registrations(spark, tables_dir), read_schema_versions(spark, tables_dir)
     )
-    rejects.write.mode("overwrite").parquet(rejects_path or scratch_dir(spark, "encode_rejects"))
+    rejects.write.mode("errorifexists").parquet(
+        rejects_path or scratch_dir(spark, "encode_rejects")
+    )
     return records
 
 
