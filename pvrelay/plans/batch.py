@@ -303,10 +303,12 @@ def command_log_replay(
 
 
 def channel_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels held by two or more current EPICS alarms; deleting one unsubscribes all."""
     return diagnostics.channel_collisions(read_registrations(spark, tables_dir))
 
 
 def channel_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EPICS upserts that move an alarm to another channel, leaving the old one subscribed."""
     return diagnostics.channel_changes(read_registrations(spark, tables_dir))
 
 
@@ -322,32 +324,39 @@ def foreign_unsubscribes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphaned_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels live after translation that no current EPICS registration needs."""
     return diagnostics.orphaned_subscriptions(read_registrations(spark, tables_dir))
 
 
 def channel_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels the archived command topic keeps live against those registrations require."""
     return diagnostics.channel_reconciliation(
         read_command_log(spark, tables_dir), read_registrations(spark, tables_dir)
     )
 
 
 def channel_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribes, unsubscribes, offset range and busyness rank of every command key."""
     return diagnostics.channel_churn(read_command_log(spark, tables_dir))
 
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input partition: offset range, distinct records, gaps and create-time range."""
     return diagnostics.partition_offsets(read_registrations(spark, tables_dir))
 
 
 def archive_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records stored more than once in the archive, with whether the copies agree."""
     return diagnostics.archive_duplicates(read_registrations(spark, tables_dir))
 
 
 def blocking_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tombstones and EPICS upserts without an alarm name, which stop the translation."""
     return diagnostics.blocking_null_keys(read_registrations(spark, tables_dir))
 
 
 def timestamp_inversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records created earlier than some earlier-offset record of their partition."""
     return diagnostics.timestamp_inversions(read_registrations(spark, tables_dir))
 
 
