@@ -17,6 +17,7 @@ from pvrelay.plans import batch, codec, streams
 
 
 def find_job(name: str):
+    """The job function called ``name`` in the batch, codec or stream plans."""
     for module in (batch, codec, streams):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
@@ -25,6 +26,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point; see the module docstring."""
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("job")
     p.add_argument("tables_dir")

@@ -99,6 +99,7 @@ def processing_timestamp() -> Column:
 
 
 def default_user() -> str:
+    """The operating-system user running the job, or 'unknown'."""
     try:
         return getpass.getuser()
     except Exception:
@@ -106,6 +107,7 @@ def default_user() -> str:
 
 
 def default_host() -> str:
+    """This machine's host name, or 'unknown' if it cannot be found."""
     try:
         return socket.gethostname() or "unknown"
     except Exception:
