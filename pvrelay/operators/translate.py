@@ -59,6 +59,22 @@ def classify(registrations: DataFrame) -> DataFrame:
     )
 
 
+def slim_registrations(registrations: DataFrame) -> DataFrame:
+    """The changelog reduced to what translation reads: alarm, position, and the registration
+    cut down to its source (NULL stays NULL, so deletes stay deletes).
+
+    Use it before writing a derived changelog (a decoded topic, say) that is translated next.
+    """
+    reg = F.col("registration")
+    return registrations.select(
+        "alarm",
+        F.when(reg.isNotNull(), F.struct(reg["source"].alias("source"))).alias("registration"),
+        "src_partition",
+        "src_offset",
+        "src_timestamp",
+    )
+
+
 def resolve(
     registrations: DataFrame,
     seed_state: DataFrame | None = None,

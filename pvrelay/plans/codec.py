@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvrelay.config import scratch_dir
+from pvrelay.config import scratch_dir, written_copy
 from pvrelay.operators import translate
 from pvrelay.sources import avro, command_topic
 from pvrelay.sources.tables import (
@@ -96,6 +96,8 @@ def records_to_commands(
     regs = avro.decode_records(
         read_records(spark, tables_dir), read_schema_versions(spark, tables_dir)
     )
+    # The translation reads its input twice (block summaries and rows); decode once, slimly.
+    regs = written_copy(translate.slim_registrations(regs), "records_to_commands_decoded")
     cmds = translate.commands(regs)
     out_path = out_path or scratch_dir(spark, "records_to_commands")
     command_topic.write_command_folder(cmds, out_path)
