@@ -19,25 +19,46 @@ from pvrelay.operators.translate import RECORD_ORDER, outcome_of, resolve
 LOG_ORDER = ["src_timestamp", "src_partition", "src_offset"]
 
 
-def archive_duplicates(registrations: DataFrame) -> DataFrame:
+# Most duplicate record keys broadcast to every task (two numbers each, ~64 MB at most).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def archive_duplicates(
+    registrations: DataFrame, materialize=None, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """Records stored more than once: src_partition, src_offset, copies, conflicting.
 
-    Rows are first grouped by every column, so identical copies collapse map-side and each
-    distinct row crosses the network once; a second, slim aggregate counts copies and variants per
-    record.  Grouping compares NULLs as equal and lists, structs and bytes element by element.
+    Two exact passes.  A slim count per (src_partition, src_offset) reads two columns and finds
+    the records stored more than once.  Only their rows, picked by a semi-join, are then grouped
+    by every column: copies that agree collapse into one variant, so a record conflicts when it
+    has two or more.  Grouping compares NULLs as equal and lists, structs and bytes element by
+    element.  The duplicate keys are counted first; up to ``max_broadcast_keys`` of them are
+    broadcast, so rows stored once never cross the network, and beyond that the semi-join is a
+    shuffle join.  ``materialize`` (for example a written copy) keeps the keys from being
+    computed twice.
     """
-    cols = registrations.columns
-    variants = registrations.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        variants.groupBy("src_partition", "src_offset")
-        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+    keys = ["src_partition", "src_offset"]
+    copies = (
+        registrations.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
-        .select(
-            "src_partition",
-            "src_offset",
-            F.col("copies").cast("long").alias("copies"),
-            (F.col("variants") > 1).alias("conflicting"),
-        )
+    )
+    if materialize is not None:
+        copies = materialize(copies)
+    dup_keys = copies.select(*keys)
+    if copies.count() <= max_broadcast_keys:
+        dup_keys = F.broadcast(dup_keys)
+    repeated = registrations.join(dup_keys, keys, "left_semi")
+    variants = (
+        repeated.groupBy(*registrations.columns)
+        .agg(F.lit(1).alias("one"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("variants"))
+    )
+    return copies.join(variants, keys).select(
+        *keys,
+        F.col("copies").cast("long").alias("copies"),
+        (F.col("variants") > 1).alias("conflicting"),
     )
 
 

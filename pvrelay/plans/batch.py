@@ -347,7 +347,10 @@ def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records stored more than once in the archive, with whether the copies agree."""
-    return diagnostics.archive_duplicates(read_registrations(spark, tables_dir))
+    return diagnostics.archive_duplicates(
+        read_registrations(spark, tables_dir),
+        materialize=lambda keys: written_copy(keys, "archive_duplicates"),
+    )
 
 
 def blocking_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

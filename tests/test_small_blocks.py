@@ -44,3 +44,11 @@ CASES = [
 def test_tiny_blocks_match_sql(spark, job, query):
     d = data_dir("sf0.01")
     assert_same(job(read_registrations(spark, d)), d, query)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_archive_duplicates_without_broadcast(spark, scale):
+    """The shuffle-join path used when duplicate keys are too many to broadcast."""
+    d = data_dir(scale)
+    job = diagnostics.archive_duplicates(read_registrations(spark, d), max_broadcast_keys=0)
+    assert_same(job, d, sql.ARCHIVE_DUPLICATES)
