@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pvrelay import schemas
 from pvrelay.config import DEFAULT_OFFSETS_PER_BLOCK, scratch_dir, ship_package, written_copy
 from pvrelay.functions import (
+    DEFAULT_KEY_TOPIC,
+    DEFAULT_MASK,
     channel_of,
     command_key,
     command_value,
@@ -98,19 +100,24 @@ def registrations_to_commands(
     producer: str | None = None,
     host: str | None = None,
     out_path: str | None = None,
+    key_topic: str = DEFAULT_KEY_TOPIC,
+    mask: str = DEFAULT_MASK,
     offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
 ) -> DataFrame:
     """The flagship: the whole registration changelog translated into the channel-command log.
 
     The commands are written as a table keyed by command key, in log order within each key, to
     ``out_path`` (a fresh folder below the checkpoint folder by default), and read back.  Columns:
-    key, value, src_partition, src_offset, src_timestamp, timestamp, headers.
+    key, value, src_partition, src_offset, src_timestamp, timestamp, headers.  ``key_topic`` and
+    ``mask`` fill the two fixed fields of the command JSON.
     """
     cmds = translate.translate(
         read_registrations(spark, tables_dir),
         user=user,
         producer=producer,
         host=host,
+        key_topic=key_topic,
+        mask=mask,
         offsets_per_block=offsets_per_block,
     )
     out_path = out_path or scratch_dir(spark, "commands")

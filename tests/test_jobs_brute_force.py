@@ -180,3 +180,12 @@ def test_records_to_commands_equals_translating_decoded_rows(spark, job):
                       for r in translate.commands(decoded).collect())
     got = sorted((r.src_partition, r.src_offset, r.key, r.value) for r in job(spark, d).collect())
     assert got == expected and got
+
+
+def test_flagship_key_topic_and_mask(spark):
+    d = data_dir("sf0.001")
+    got = batch.registrations_to_commands(spark, d, key_topic="t2", mask="v").collect()
+    assert got
+    for r in got:
+        assert r.key.startswith('{"topic":"t2","channel":"')
+        assert r.value is None or r.value.startswith('{"mask":"v","outkey":"')
