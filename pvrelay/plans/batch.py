@@ -227,27 +227,35 @@ def merge_live_channels(
 _LIVE_SCHEMA = "key string, value string, partition int, offset bigint"
 
 
+def _saved_state(
+    spark: SparkSession, tables_dir: str, state_root: str, run: int | None
+) -> tuple[DataFrame, int]:
+    """The state that run number ``run`` starts from, and the run's number.
+
+    That is the newest version below ``state_root`` written by an earlier run, or the
+    ``channel_state`` table if there is none.  A repeated run starts where its first attempt did.
+    """
+    if run is None:
+        versions = versioned.committed_versions(spark, state_root)
+        run = versions[-1] + 1 if versions else 0
+    saved = versioned.read_latest(spark, state_root, schemas.CHANNEL_STATE, before=run)
+    return (read_channel_state(spark, tables_dir) if saved is None else saved), run
+
+
 def merge_channel_state(
-    spark: SparkSession, tables_dir: str, state_root: str | None = None
+    spark: SparkSession, tables_dir: str, state_root: str | None = None, run: int | None = None
 ) -> DataFrame:
     """Saved per-alarm state upserted with the changelog's last EPICS upsert per alarm.
 
-    The merged state is written as the next version of the state table at ``state_root`` (a
-    fresh folder below the checkpoint folder by default), which replaces it atomically.
+    Continues from the newest state at ``state_root`` (a fresh folder below the checkpoint folder
+    by default), or from ``channel_state`` on the first run, and writes the next version.  Pass
+    the same ``run`` number to repeat a failed run.
     """
-    merged = translate.merge_channel_state(
-        read_channel_state(spark, tables_dir), read_registrations(spark, tables_dir)
-    )
-    return _write_next_state(spark, merged, state_root)
-
-
-def _write_next_state(spark: SparkSession, state: DataFrame, state_root: str | None) -> DataFrame:
-    if state_root is None:
-        state_root = scratch_dir(spark, "channel_state")
-    versions = versioned.committed_versions(spark, state_root)
-    nxt = versions[-1] + 1 if versions else 0
-    versioned.write_version(state, state_root, nxt)
-    return versioned.read_latest(spark, state_root, schemas.CHANNEL_STATE)
+    state_root = state_root or scratch_dir(spark, "channel_state")
+    state, run = _saved_state(spark, tables_dir, state_root, run)
+    merged = translate.merge_channel_state(state, read_registrations(spark, tables_dir))
+    path = versioned.write_version(merged, state_root, run)
+    return spark.read.schema(schemas.CHANNEL_STATE).parquet(path)
 
 
 def translate_resume(
@@ -255,17 +263,24 @@ def translate_resume(
     tables_dir: str,
     state_root: str | None = None,
     offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
+    run: int | None = None,
 ) -> DataFrame:
     """Translate a changelog slice starting from saved per-alarm state.
 
-    A delete with no earlier EPICS upsert in the slice finds the channel saved by an earlier run.
-    The next state (the saved state merged with this slice) is written as a new version.
+    A delete with no earlier EPICS upsert in the slice finds the channel saved by an earlier run:
+    the newest state at ``state_root``, or ``channel_state`` on the first run.  The commands are
+    written below the checkpoint folder before the next state is, so a run that fails leaves the
+    state as it was; pass the same ``run`` number to repeat it.
     Returns key, value, src_partition, src_offset, src_timestamp.
     """
+    state_root = state_root or scratch_dir(spark, "channel_state")
     regs = read_registrations(spark, tables_dir)
-    state = read_channel_state(spark, tables_dir)
-    cmds = translate.commands(regs, seed_state=state, offsets_per_block=offsets_per_block)
-    _write_next_state(spark, translate.merge_channel_state(state, regs), state_root)
+    state, run = _saved_state(spark, tables_dir, state_root, run)
+    cmds = written_copy(
+        translate.commands(regs, seed_state=state, offsets_per_block=offsets_per_block),
+        "translate_resume",
+    )
+    versioned.write_version(translate.merge_channel_state(state, regs), state_root, run)
     return cmds
 
 

@@ -36,6 +36,25 @@ def test_merge_channel_state_writes_versions(spark, tmp_path):
     assert _rows(first) == _rows(second)
 
 
+def test_saved_state_carries_over_between_runs(spark, tmp_path):
+    """Three slices through one state folder, the second one repeated, equal one translation."""
+    events = [("E", "a", "p"), ("E", "b", "q"), ("T", "a"), ("T", "c"), ("E", "a", "r"), ("T", "b"),
+              ("T", "a"), ("E", "c", None), ("T", "b"), ("T", "c")]
+    data = rows(events)
+    root, got = str(tmp_path / "state"), []
+    for run, (low, high) in enumerate([(0, 2), (2, 5), (5, 10)]):
+        tables = tmp_path / f"slice{run}"
+        frame(spark, data[low:high]).write.parquet(str(tables / "alarm_registrations.parquet"))
+        spark.createDataFrame([("c", "old")], schemas.CHANNEL_STATE).write.parquet(
+            str(tables / "channel_state.parquet"))
+        attempts = [_rows(batch.translate_resume(spark, str(tables), root, run=run))
+                    for _ in range(2 if run == 1 else 1)]
+        assert attempts[0] == attempts[-1]
+        got += attempts[-1]
+    saved = spark.createDataFrame([("c", "old")], schemas.CHANNEL_STATE)
+    assert sorted(got, key=repr) == _rows(translate.commands(frame(spark, data), seed_state=saved))
+
+
 def test_uncommitted_version_is_invisible(spark, tmp_path):
     root = str(tmp_path / "t")
     df = spark.createDataFrame([("a", "p")], schemas.CHANNEL_STATE)
