@@ -64,7 +64,8 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
     status, fields, payload = split_response(block or b"")
     content_type = next((v for n, v in fields if n.lower() == "content-type"), "")
     source = digest(payload)
-    links = [html.unescape(next(g for g in m.groups("") if g or m.end())) for m in _LINK.finditer(payload.decode("utf-8", "replace"))]
+    page = payload.decode("utf-8", "replace")
+    links = [html.unescape(m[1] or m[2] or m[3] or "") for m in _LINK.finditer(page)]
     about = [("http-status", status)] * bool(status)
     about += [(f"http-header-{n.lower()}", v) for n, v in fields]
     about += [("source-payload-digest", source), ("source-payload-length", str(len(payload)))]
