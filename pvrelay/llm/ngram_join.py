@@ -63,46 +63,42 @@ def _counter_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64((1 << COUNTER_BITS) - 1)).astype(np.int64)
 
 
-def _packed_sum(parts: pd.Series) -> bytes:
-    total = np.zeros((1 << COUNTER_BITS) // _SEGMENTS, dtype=np.uint32)
-    for part in parts:
-        total += np.frombuffer(zlib.decompress(part), dtype=np.uint32)
-    return zlib.compress(total.tobytes(), 1)
-
-
 def shingle_rarity(texts: DataFrame, size: int) -> np.ndarray:
     """Rarity class of every counter: the base-2 logarithm of how many texts' shingles fall on it.
 
-    ``texts`` has one string column.  Each task counts into one table; tables are summed by
-    segment, in two levels so that no group grows with the number of tasks alone.
+    ``texts`` has one string column.  Each task counts into one table; the tables' segments are
+    dealt out and summed as they arrive, so that no task holds more than its own segments' sums.
     """
+    width = (1 << COUNTER_BITS) // _SEGMENTS
+
+    def packed(rows: dict[int, bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {
+                "segment": pa.array(rows.keys(), pa.int32()),
+                "part": pa.array([zlib.compress(p, 1) for p in rows.values()], pa.binary()),
+            }
+        )
 
     def count(batches):
         table = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
         for batch in batches:
             for shingles in _shingle_sets(batch.column(0), size):
                 np.add.at(table, _counter_of(shingles), 1)
-        parts = table.reshape(_SEGMENTS, -1)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "segment": pa.array(range(_SEGMENTS), pa.int32()),
-                "part": pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary()),
-            }
-        )
+        yield packed({i: p.tobytes() for i, p in enumerate(table.reshape(_SEGMENTS, -1)) if p.any()})
 
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"segment": group["segment"][:1], "part": [_packed_sum(group["part"])]})
-
-    parts = texts.mapInArrow(count, "segment int, part binary")
-    some = parts.withColumn("task", F.spark_partition_id() % 64)
-    some = some.groupBy("segment", "task").applyInPandas(
-        lambda g: add(g), "segment int, part binary"
-    )
-    total = some.groupBy("segment").applyInPandas(add, "segment int, part binary")
-    rarity = np.zeros((_SEGMENTS, (1 << COUNTER_BITS) // _SEGMENTS), dtype=np.uint8)
-    for row in total.collect():  # _SEGMENTS rows, a fixed size in all
-        counts = np.frombuffer(zlib.decompress(row.part), dtype=np.uint32)
-        rarity[row.segment] = np.log2(np.maximum(counts, 1)).astype(np.uint8)
+    def classify(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for segment, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = sums.setdefault(segment, np.zeros(width, dtype=np.uint64))
+                total += np.frombuffer(zlib.decompress(part), dtype=np.uint32)
+        yield packed({i: np.log2(np.maximum(t, 1)).astype(np.uint8).tobytes() for i, t in sums.items()})
+
+    schema = "segment int, part binary"
+    total = texts.mapInArrow(count, schema).repartition("segment").mapInArrow(classify, schema)
+    rarity = np.zeros((_SEGMENTS, width), dtype=np.uint8)
+    for row in total.collect():  # _SEGMENTS rows at most, a fixed size in all
+        rarity[row.segment] = np.frombuffer(zlib.decompress(row.part), dtype=np.uint8)
     return rarity.reshape(-1)
 
 
