@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from pvrelay.llm.text_bytes import WHITESPACE, WordHasher, text_chunks, word_spa
 TABLE_BITS = 18
 DECAY = 0.6
 LONGEST_SPAN = 5
+# Training words whose kernel values are held in double precision at once.
+ROWS_AT_ONCE = 4000
 # Offsets of the second to fourth letter from the first.
 _SHAPES = [s for s in combinations(range(1, LONGEST_SPAN + 1), 3)]
 
@@ -116,6 +118,11 @@ def text_evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return out
 
 
+def _never_toxic() -> ToxicityModel:
+    """What is learnt when nothing tells the labels apart: every text scores near 0."""
+    return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 1.0, 10.0)
+
+
 def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Normalised subsequence kernel between words and landmarks."""
 
@@ -149,12 +156,17 @@ def _support_vector_weights(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4)
     w = np.zeros(x.shape[1])
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
     for _ in range(15):
-        slack = 1 - y * (x @ w)
-        on = slack > 0
-        part = x[on] * share[on, None]
-        step = np.linalg.solve(
-            part.T @ x[on] + penalty * np.eye(len(w)), part.T @ (y * slack)[on] - penalty * w
-        )
+        curvature, pull = penalty * np.eye(len(w)), -penalty * w
+        for at in range(0, len(x), ROWS_AT_ONCE):
+            rows = slice(at, at + ROWS_AT_ONCE)
+            part = x[rows].astype(np.float64)
+            slack = 1 - y[rows] * (part @ w)
+            on = slack > 0
+            part = part[on]
+            weighted = part * share[rows][on, None]
+            curvature += weighted.T @ part
+            pull += weighted.T @ (y[rows] * slack)[on]
+        step = np.linalg.solve(curvature, pull)
         w = w + step
         if np.abs(step).max() < 1e-6:
             break
@@ -164,14 +176,23 @@ def _support_vector_weights(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4)
 def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int = 3) -> ToxicityModel:
     """Fit the model to labelled texts.
 
-    A label covers a whole text, not its words.  The first round takes as insults the words that
-    occur in more toxic texts than chance explains and in hardly any other; later rounds take the words that the machine
-    itself finds worst in each toxic text.  Words of other texts are never insults.
+    A label covers a whole text, not its words.  Words that occur in more toxic texts than chance
+    explains, and in hardly any other, are insults; later rounds add the words that the machine
+    itself finds in toxic texts, such as rarer spellings.  Copies of one text repeat its words
+    beside the same neighbours, so a word counts once for each word it follows.  Words of other
+    texts are never insults.
     """
     words = [set(t.lower().split()) for t in texts]
     counts = {flag: Counter(w for s, t in zip(words, toxic, strict=True) if t == flag for w in s) for flag in (0, 1)}
     if not counts[0] or not counts[1]:
-        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 1.0, 10.0)
+        return _never_toxic()
+    follows = {
+        pair
+        for text, flag in zip(texts, toxic, strict=True)
+        if flag
+        for pair in pairwise(["", *text.lower().split()])
+    }
+    contexts = Counter(word for _, word in follows)
     clean = [w for w, _ in sorted(counts[0].items(), key=lambda x: (-x[1], x[0]))]
     spread = clean[:: max(1, len(clean) // 12_000)]
     harmless = list(dict.fromkeys(spread + clean[:2000]))
@@ -182,7 +203,8 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
     only = sorted(
         (w for w, n in counts[1].items() if 20 * counts[0][w] <= n), key=lambda w: (-counts[1][w], w)
     )
-    insults = [w for w in only if counts[1][w] >= by_chance][:2000] or only[:20]
+    certain = [w for w in only if min(counts[1][w], contexts[w]) >= by_chance][:2000] or only[:20]
+    insults = certain
     column = pa.array(texts, pa.string())
     model = None
     for _ in range(rounds):
@@ -197,7 +219,9 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
         root = axes[:, big] / np.sqrt(values[big])
         rows = insults + harmless
         y = np.where(np.arange(len(rows)) < len(insults), 1.0, -1.0)
-        w = _support_vector_weights(_kernel(rows, marks) @ root, y)
+        parts = (rows[at : at + ROWS_AT_ONCE] for at in range(0, len(rows), ROWS_AT_ONCE))
+        x = np.concatenate([(_kernel(part, marks) @ root).astype(np.float32) for part in parts])
+        w = _support_vector_weights(x, y)
         # Fold: the weight of a subsequence is its share in every landmark times that one's weight.
         alpha = root @ w
         weights = np.zeros(1 << TABLE_BITS, dtype=np.float64)
@@ -214,16 +238,17 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
             if flag:
                 data = np.frombuffer((text + " ").encode(), dtype=np.uint8)
                 starts, scores = word_scores(data, weights)
-                for k in np.argsort(-scores)[:4]:
-                    if scores[k] > model.middle:
-                        worst[bytes(data[starts[k] :][:200]).decode("utf-8", "ignore").split()[0].lower()] += 1
-        insults = [w for w, _ in sorted(worst.items(), key=lambda x: (-x[1], x[0])) if 20 * counts[0][w] <= counts[1][w]][:3000]
+                for k in np.flatnonzero(scores > model.middle):
+                    worst[bytes(data[starts[k] :][:200]).decode("utf-8", "ignore").split()[0].lower()] += 1
+        found = sorted(worst, key=lambda w: (-worst[w], w))
+        found = [w for w in found if 20 * counts[0][w] <= counts[1][w]]
+        insults = list(dict.fromkeys(certain + found))[:3000]
         # Harmless words that the machine finds bad are the ones to learn from.
         data = np.frombuffer(" ".join([*clean, ""]).encode(), dtype=np.uint8)
         scores = word_scores(data, weights)[1]
         hard = [clean[k] for k in np.argsort(-scores)[:4000]]
         harmless = list(dict.fromkeys(hard + harmless))
-    return model
+    return model or _never_toxic()
 
 
 def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -248,16 +273,33 @@ def fit_toxicity_model(
     """Train on at most ``rows_per_label`` texts of each label, those with the smallest text hash.
 
     Only texts of up to ``longest_text`` characters are learnt from.  Rows without text or label
-    are left out.  If one label is missing, every text will score near 0.
+    are left out.  If one label is missing, every text will score near 0.  One task trains on the
+    sample, so that neither texts nor training take up the driver.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic")).filter(
+    ship_package(labelled.sparkSession)
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter(
         F.col("text").isNotNull() & (F.length("text") <= longest_text)
     )
-    found = []
-    for label in (0, 1):
+
+    def smallest(label: int) -> DataFrame:
         some = rows.filter(F.col("toxic") == label).withColumn("order", F.xxhash64("text"))
-        found += some.orderBy("order").limit(rows_per_label).select("text", "toxic").collect()
-    return train([r.text for r in found], np.array([r.toxic for r in found], dtype=np.int64))
+        return some.orderBy("order").limit(rows_per_label).select("text", "toxic")
+
+    def fit(batches):
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch.column(0).to_pylist()
+            toxic += batch.column(1).to_pylist()
+        model = train(texts, np.array(toxic, dtype=np.int64))
+        yield pa.RecordBatch.from_pydict(
+            {"weights": [model.weights.tobytes()], "slope": [model.slope], "middle": [model.middle]}
+        )
+
+    sample = smallest(0).union(smallest(1)).coalesce(1)
+    found = sample.mapInArrow(fit, "weights binary, slope double, middle double").first()
+    if found is None:  # Spark may skip the task if it knows that there are no rows
+        return _never_toxic()
+    return ToxicityModel(np.frombuffer(found.weights, dtype=np.float32), found.slope, found.middle)
 
 
 def score_toxicity(
