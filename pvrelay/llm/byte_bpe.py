@@ -53,6 +53,9 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.token_bytes = dict(zip(vocab.values(), vocab.keys(), strict=True))
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
+        self._bytes_by_id = np.full(max(self.token_bytes) + 1, None, dtype=object)
+        for i, token in self.token_bytes.items():
+            self._bytes_by_id[i] = token
         self.ids = vocab
         self.byte_ids = [vocab[bytes([b])] for b in range(256)]
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
@@ -216,9 +219,12 @@ class ByteBpe:
         ids = self._pieces.__getitem__
         return [np.frombuffer(b"".join(map(ids, pieces)), dtype=np.int32) for pieces in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of token ids; bytes that are not valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        ids = np.asarray(ids, dtype=np.int64)
+        if len(ids) and ids.min() < 0:
+            raise ValueError("token ids are not negative")
+        return b"".join(self._bytes_by_id[ids].tolist()).decode("utf-8", "replace")
 
 
 _loaded: dict[str, ByteBpe] = {}
@@ -296,7 +302,10 @@ def decode_tokens(
     def decode(batches):
         bpe = shared_bpe(source.value)
         for batch in _small_batches(batches):
-            texts = [bpe.decode(ids or []) for ids in batch.column(ids_col).to_pylist()]
+            texts = [
+                bpe.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else ""
+                for ids in batch.column(ids_col)
+            ]
             columns = {c: batch.column(c) for c in kept}
             columns[text_col] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
