@@ -20,6 +20,8 @@ from pvrelay.llm.text_bytes import ASCII_LOWER, text_chunks
 
 BUCKETS = 1 << 12
 UNKNOWN = "und"
+# Texts with so many different n-grams are judged by their cosine alone.
+ENOUGH_GRAMS = 400
 
 # ASCII digits, punctuation and control characters say nothing about a language: all are blanks.
 _LETTERS = ASCII_LOWER.copy()
@@ -28,7 +30,7 @@ _LETTERS[:128][~np.array([chr(c).isalpha() for c in range(128)])] = 0x20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Inverse document frequencies, unit centroids, each centroid's language and least cosine."""
+    """Inverse document frequencies, unit centroids, each one's language and least closeness."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -64,6 +66,16 @@ def unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(norms, 1e-12)
 
 
+def _closeness(cosines: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Cosines made comparable between short and long texts.
+
+    A text with few different n-grams can only reach a small cosine, about in proportion to the
+    square root of their number.
+    """
+    different = np.clip((counts > 0).sum(axis=1, keepdims=True), 1, ENOUGH_GRAMS)
+    return cosines * np.sqrt(ENOUGH_GRAMS / different)
+
+
 def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Unit centroids by spherical k-means, started from vectors far from each other."""
     chosen = [0]
@@ -88,14 +100,14 @@ def fit_language_model(
     lang_col: str = "lang",
     rows_per_language: int = 600,
     centroids_per_language: int = 3,
-    margin: float = 0.5,
+    margin: float = 0.4,
 ) -> LanguageModel:
     """Learn centroids from labelled texts.
 
     Document frequencies come from every labelled text.  Clustering uses at most
     ``rows_per_language`` texts of each language, those with the smallest hash of their text;
     only their hashed counts reach the driver.  ``margin`` is the share of a centroid's lowest
-    training cosine below which a text counts as foreign to it.  Rows without a language or
+    training closeness below which a text counts as foreign to it.  Rows without a language or
     without any letter are left out; without any other row every text will be unknown.
     """
     ship_package(labelled.sparkSession)
@@ -140,17 +152,17 @@ def fit_language_model(
             .select("lang", "text")
         )
         packed = [r.counts for r in some.mapInArrow(counts, "lang string, counts binary").collect()]
-        vectors = unit_vectors(
-            np.frombuffer(b"".join(packed), dtype=np.uint16).reshape(-1, BUCKETS).astype(np.float32), idf
-        )
+        grams = np.frombuffer(b"".join(packed), dtype=np.uint16).reshape(-1, BUCKETS).astype(np.float32)
+        vectors = unit_vectors(grams, idf)
         own = _clusters(vectors, centroids_per_language)
         cosines = vectors @ own.T
         nearest = cosines.argmax(axis=1)
+        close = _closeness(cosines, grams)
         centroids.extend(own)
         names.extend([language] * len(own))
         # A low quantile, so that one odd training text does not decide.
         least.extend(
-            margin * np.quantile(cosines[nearest == c, c], 0.01) if (nearest == c).any() else 0.0
+            margin * np.quantile(close[nearest == c, c], 0.01) if (nearest == c).any() else 0.0
             for c in range(len(own))
         )
     return LanguageModel(idf, np.array(centroids).reshape(-1, BUCKETS), names, np.array(least))
@@ -185,10 +197,11 @@ def identify_languages(
                 if not m.languages:
                     letters[:] = False
                 if letters.any():
-                    cosines = unit_vectors(gram_counts(part.column(1)), idf) @ table
+                    grams = gram_counts(part.column(1))
+                    cosines = unit_vectors(grams, idf) @ table
                     nearest = cosines.argmax(axis=1)
                     best = cosines[np.arange(len(nearest)), nearest]
-                    known = letters & (cosines >= m.least).any(axis=1)
+                    known = letters & (_closeness(cosines, grams) >= m.least).any(axis=1)
                     names = [m.languages[c] if ok else UNKNOWN for c, ok in zip(nearest, letters, strict=True)]
                 else:
                     best, known, names = np.zeros(len(letters)), letters, [UNKNOWN] * len(letters)
