@@ -13,35 +13,52 @@ from pvrelay.config import written_copy
 from pvrelay.llm import byte_bpe, decontamination, language_id, ngram_join, toxicity
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts under a key of their own: filters judge by text alone, whatever ids the rows have."""
+    return docs.select(F.md5("text").alias("key"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is among ``rejected``; a null doc_id matches a null one."""
-    gone = written_copy(rejected.select(F.col("doc_id").alias("gone")).distinct(), "pipeline")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    """``docs`` less those whose text has its key among ``rejected``; a null text has a null key."""
+    gone = written_copy(rejected.select(F.col("key").alias("gone")).distinct(), "pipeline")
+    return docs.join(gone, F.md5("text").eqNullSafe(F.col("gone")), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter or unlike every known language."""
     model = language_id.fit_language_model(docs)
-    return _without(docs, language_id.identify_languages(docs, model).filter("rejected"))
+    found = language_id.identify_languages(_keyed(docs), model, id_col="key")
+    return _without(docs, found.filter("rejected"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.fit_toxicity_model(docs.join(labels, "doc_id"))
-    return _without(docs, toxicity.score_toxicity(docs, model).filter("predicted = 1"))
+    scored = toxicity.score_toxicity(_keyed(docs), model, id_col="key")
+    return _without(docs, scored.filter("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-equal texts."""
-    groups = ngram_join.link_documents(docs, shingle_words=5, percent=80)
-    return _without(docs, groups.filter("doc_id <> component_id"))
+    """Keep one row of each group of near-equal texts: the one with the smallest doc_id.
+
+    Among rows that share this doc_id one stays; a null doc_id counts as larger than any other.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = written_copy(rows, "pipeline")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = ngram_join.link_documents(
+        rows.select(place.alias("place"), "doc.text"), id_col="place", shingle_words=5, percent=80
+    )
+    gone = written_copy(groups.filter("place <> component_id").select("place.row"), "pipeline")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, decontamination.find_contamination(docs, benchmark).filter("n_hit > 0"))
+    found = decontamination.find_contamination(_keyed(docs), benchmark, id_col="key")
+    return _without(docs, found.filter("n_hit > 0"))
 
 
 def encode_and_check(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
