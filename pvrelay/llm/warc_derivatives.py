@@ -2,7 +2,8 @@
 
 Every response record yields two records that name it in ``WARC-Refers-To``: a ``metadata`` record
 with fields about its HTTP exchange and its links, and a ``conversion`` record with the page's
-text.  Both keep the source's target and date and carry digests of their own blocks.
+text.  Text and links are read from the decoded payload, whose digest and length are those of the
+stored one.  Both keep the source's target and date and carry digests of their own blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,7 @@ _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|footer|header|body|html)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[^>]*>")
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -45,6 +48,72 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, fields, payload
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The chunks' content; ``data`` itself if it does not start with a chunk's size."""
+    out, at = [], 0
+    while size := _CHUNK.match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        at = size.end() + length
+        if not out and not b"\r\n".startswith(data[at : at + 2]):
+            return data
+        out.append(data[size.end() : at])
+        at += 2
+    return b"".join(out) if out or size else data
+
+
+def _inflated(data: bytes, window: int) -> bytes:
+    """All members of a zlib stream, as far as they can be read."""
+    out = []
+    while data:
+        member = zlib.decompressobj(window)
+        rest = b""
+        for at in range(0, len(data), 4096):
+            try:
+                out.append(member.decompress(data[at : at + 4096]))
+            except zlib.error:
+                return b"".join(out)
+            if member.eof:
+                rest = member.unused_data + data[at + 4096 :]
+                break
+        data = rest
+    return b"".join(out)
+
+
+def _decompressed(data: bytes, codec: str) -> bytes:
+    """A stream of one of Arrow's codecs, as far as it can be read."""
+    out = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(data), codec) as stream:
+            while part := stream.read(1 << 16):
+                out.append(part)
+    except OSError:
+        pass
+    return b"".join(out)
+
+
+def decoded_payload(fields: list[tuple[str, str]], payload: bytes) -> bytes:
+    """``payload`` without the transfer and content encodings that the header fields name.
+
+    Archives may store a payload decoded and keep its header, so data that is not in a named
+    encoding stays as it is.  Of a truncated or damaged payload, the readable start is decoded.
+    """
+    for header in ("transfer-encoding", "content-encoding"):
+        named = ",".join(v for n, v in fields if n.lower() == header).lower().split(",")
+        for coding in reversed([c.strip() for c in named]):
+            if coding == "chunked":
+                payload = _unchunked(payload)
+            elif coding in ("gzip", "x-gzip") and payload.startswith(b"\x1f\x8b"):
+                payload = _inflated(payload, 31)
+            elif coding == "deflate":
+                # Some servers leave out the zlib header.
+                payload = _inflated(payload, 15) or _inflated(payload, -15) or payload
+            elif coding in ("br", "zstd"):
+                payload = _decompressed(payload, {"br": "brotli"}.get(coding, coding)) or payload
+    return payload
+
+
 def page_text(payload: bytes, content_type: str) -> str:
     """All visible text, one line per block element; the payload itself if it is not HTML."""
     named = _CHARSET.search(content_type)
@@ -64,7 +133,8 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
     status, fields, payload = split_response(block or b"")
     content_type = next((v for n, v in fields if n.lower() == "content-type"), "")
     source = digest(payload)
-    page = payload.decode("utf-8", "replace")
+    content = decoded_payload(fields, payload)
+    page = content.decode("utf-8", "replace")
     links = [html.unescape(m[1] or m[2] or m[3] or "") for m in _LINK.finditer(page)]
     about = [("http-status", status)] * bool(status)
     about += [(f"http-header-{n.lower()}", v) for n, v in fields]
@@ -74,7 +144,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
     out = []
     for kind, mime, body in (
         ("metadata", "application/warc-fields", metadata),
-        ("conversion", "text/plain; charset=utf-8", page_text(payload, content_type).encode()),
+        ("conversion", "text/plain; charset=utf-8", page_text(content, content_type).encode()),
     ):
         # A name-based identifier stays the same when a lost task runs again.
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind} {source}')}>"
