@@ -3,7 +3,7 @@
 The first pass judges each block alone by its length, its share of common function words and its
 share of linked text.  Blocks too short to judge then take the verdict of the nearest decided
 blocks around them.  Markup that names its purpose, such as navigation or a comment list, settles
-its blocks beforehand.
+its blocks beforehand, unless such a name only describes the layout around the article.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ _INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = frozenset("nav footer aside form button menu dialog figcaption".split())
+_ASIDE = frozenset("nav footer aside form button menu dialog".split())
 _ASIDE_ROLES = re.compile(r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|dialog)\b", re.I)
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|"
@@ -47,6 +48,12 @@ _ASIDE_NAMES = re.compile(
     r"replies|reply|disqus|share|social|related|newsletter|subscribe|login|search|widget)(?=$|[\s_-])",
     re.I,
 )
+# Of these names, the ones whose elements hold long text that is not the article's.
+_OTHER_TEXTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|cookies?|consent|popup|modal|comments?|"
+    r"replies|reply|disqus|related|newsletter|subscribe)(?=$|[\s_-])",
+    re.I,
+)
 _NAMES = re.compile(r"\b(?:class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 SHORT = 70
@@ -56,6 +63,14 @@ FEW_STOP_WORDS = 0.12
 MANY_LINKS = 0.33
 
 
+@dataclass
+class Named:
+    """An element whose class or id speaks against its text."""
+
+    other_texts: bool
+    wraps_article: bool = False
+
+
 @dataclass
 class Block:
     """Text between block-level tags."""
@@ -65,25 +80,68 @@ class Block:
     aside: bool = False
     article: bool = False
     heading: bool = False
+    named: tuple[Named, ...] = ()
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
+    @cached_property
+    def stop_words(self) -> float:
+        """Share of common function words."""
+        words = self.text.lower().split()
+        return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+    def is_prose(self, least: int) -> bool:
+        text = self.text
+        return len(text) >= least and self.linked <= MANY_LINKS * len(text) and self.stop_words >= MANY_STOP_WORDS
+
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _ASIDE or name == "header" and not in_article or _ASIDE_ROLES.search(attributes):
-        return True
+    return name in _ASIDE or name == "header" and not in_article or _ASIDE_ROLES.search(attributes) is not None
+
+
+def _named(name: str, attributes: str) -> Named | None:
     if name in ("body", "html", "main", "article"):
-        return False
-    return any(_ASIDE_NAMES.search(m[1].strip("\"'")) for m in _NAMES.finditer(attributes))
+        return None
+    names = [m[1].strip("\"'") for m in _NAMES.finditer(attributes)]
+    if not any(map(_ASIDE_NAMES.search, names)):
+        return None
+    return Named(any(map(_OTHER_TEXTS.search, names)))
+
+
+def _settle_names(blocks: list[Block]) -> None:
+    """Set blocks aside by the names around them, except by those of elements that wrap the article."""
+
+    def against(block: Block) -> list[Named]:
+        return [n for n in block.named if not n.wraps_article]
+
+    for block in blocks:
+        if not block.aside and against(block) and block.is_prose(LONG):
+            for element in reversed(against(block)):
+                if element.other_texts:
+                    break
+                element.wraps_article = True
+    free = [b for b in blocks if not b.aside and not against(b)]
+    if len(free) < len(blocks) and not any(b.article or _first_pass(b) for b in free):
+        # Names speak against all text there is: those with the fewest of them around wrap the article.
+        prose = [b for b in blocks if not b.aside and b.is_prose(SHORT)]
+        fewest = min((len(against(b)) for b in prose), default=0)
+        prose = [b for b in prose if len(against(b)) == fewest]
+        if sum(len(b.text) for b in prose) >= LONG:
+            for element in [n for b in prose for n in against(b)]:
+                element.wraps_article = True
+    for block in blocks:
+        block.aside = block.aside or bool(against(block))
 
 
 def split_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without markup."""
     blocks, block = [], Block()
-    open_tags: list[tuple[str, bool]] = []  # name, and whether it sets its content aside
+    open_tags: list[tuple[str, bool, Named | None]] = []  # name, and what sets its content aside
+    inside: list[Named] = []
     aside = links = article = 0
+    article_found = False
     at, raw = 0, None
     for found in _TOKEN.finditer(page):
         if raw is None and found.start() > at:
@@ -108,27 +166,43 @@ def split_blocks(page: str) -> list[Block]:
         if name == "a":
             links = 0 if closing else 1
         elif closing:
-            if any(n == name for n, _ in open_tags):
+            if any(n == name for n, *_ in open_tags):
                 while open_tags:
-                    last, set_aside = open_tags.pop()
+                    last, set_aside, named = open_tags.pop()
                     aside -= set_aside
+                    if named:
+                        inside.pop()
                     article -= last in ("article", "main")
                     if last == name:
                         break
         elif name not in _VOID and name not in ("p", "li"):
             set_aside = _is_aside(name, found[3], article > 0)
-            open_tags.append((name, set_aside))
+            named = None if set_aside else _named(name, found[3])
+            open_tags.append((name, set_aside, named))
             aside += set_aside
-            article += name in ("article", "main")
+            if named:
+                inside.append(named)
+            if name in ("article", "main"):
+                article += 1
+                # Later ones may be comments or teasers of other articles.
+                if name == "main" or not article_found and not aside:
+                    for element in inside:
+                        element.wraps_article = True
+                    article_found = article_found or name == "article"
         elif _is_aside(name, found[3], article > 0):
             block.aside = True
+        elif name not in _INLINE and (own := _named(name, found[3])):
+            block.named = (own,)
         if name not in _INLINE:
             block.aside = block.aside or aside > 0
+            block.named = (*inside, *block.named)
             block.article = article > 0
             block.heading = not closing and re.fullmatch("h[1-6]", name) is not None
     if raw is None:
         block.parts.append(page[at:])
-    return [b for b in [*blocks, block] if b.text]
+    blocks = [b for b in [*blocks, block] if b.text]
+    _settle_names(blocks)
+    return blocks
 
 
 def _first_pass(block: Block) -> bool | None:
@@ -138,10 +212,9 @@ def _first_pass(block: Block) -> bool | None:
         return False
     if block.linked > MANY_LINKS * len(text):
         return False
-    words = text.lower().split()
-    stop = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if len(text) < SHORT or block.heading:
         return None
+    stop = block.stop_words
     if stop >= MANY_STOP_WORDS or stop >= FEW_STOP_WORDS and (len(text) >= LONG or block.article):
         return True
     return None if block.article or stop >= FEW_STOP_WORDS else False
