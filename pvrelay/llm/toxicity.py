@@ -263,6 +263,24 @@ def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 12.0, float((low + high) / 2)
 
 
+def training_sample(
+    labelled: DataFrame, text_col: str, label_col: str, rows_per_label: int, longest_text: int
+) -> DataFrame:
+    """At most ``rows_per_label`` distinct texts of each label, those with the smallest text hash.
+
+    Copies of a text share its hash, so they count once; else they could crowd out all others.
+    """
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter(
+        F.col("text").isNotNull() & (F.length("text") <= longest_text)
+    )
+
+    def smallest(label: int) -> DataFrame:
+        some = rows.filter(F.col("toxic") == label).distinct().withColumn("order", F.xxhash64("text"))
+        return some.orderBy("order").limit(rows_per_label).select("text", "toxic")
+
+    return smallest(0).union(smallest(1))
+
+
 def fit_toxicity_model(
     labelled: DataFrame,
     text_col: str = "text",
@@ -270,21 +288,13 @@ def fit_toxicity_model(
     rows_per_label: int = 2500,
     longest_text: int = 20_000,
 ) -> ToxicityModel:
-    """Train on at most ``rows_per_label`` texts of each label, those with the smallest text hash.
+    """Train on at most ``rows_per_label`` distinct texts of each label, those with the smallest hash.
 
     Only texts of up to ``longest_text`` characters are learnt from.  Rows without text or label
     are left out.  If one label is missing, every text will score near 0.  One task trains on the
     sample, so that neither texts nor training take up the driver.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter(
-        F.col("text").isNotNull() & (F.length("text") <= longest_text)
-    )
-
-    def smallest(label: int) -> DataFrame:
-        some = rows.filter(F.col("toxic") == label).withColumn("order", F.xxhash64("text"))
-        return some.orderBy("order").limit(rows_per_label).select("text", "toxic")
-
     def fit(batches):
         texts, toxic = [], []
         for batch in batches:
@@ -295,7 +305,7 @@ def fit_toxicity_model(
             {"weights": [model.weights.tobytes()], "slope": [model.slope], "middle": [model.middle]}
         )
 
-    sample = smallest(0).union(smallest(1)).coalesce(1)
+    sample = training_sample(labelled, text_col, label_col, rows_per_label, longest_text).coalesce(1)
     found = sample.mapInArrow(fit, "weights binary, slope double, middle double").first()
     if found is None:  # Spark may skip the task if it knows that there are no rows
         return _never_toxic()

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from pvrelay.llm import decontamination, language_id, ngram_join, sharding, vector_search
+from pvrelay.llm import decontamination, language_id, ngram_join, sharding, toxicity, vector_search
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -115,6 +115,13 @@ def test_languages_and_texts_without_letters(spark):
     assert all(got[i].lang_pred == "und" and got[i].rejected and got[i].score == 0 for i in (90, 91))
 
 
+def test_copies_do_not_crowd_other_texts_out_of_training(spark):
+    rows = [(f"text {i}", i % 2) for i in range(12)] * 20
+    df = spark.createDataFrame(rows, "text string, toxic int")
+    got = toxicity.training_sample(df, "text", "toxic", rows_per_label=4, longest_text=100).collect()
+    assert len({r.text for r in got}) == 8 and sum(r.toxic for r in got) == 4
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: ngram_join.link_documents(d),
     lambda d: sharding.assign_shards(d, 3),
