@@ -9,6 +9,7 @@ from pvrelay.llm import (
     byte_bpe,
     decontamination,
     html_text,
+    infilling,
     language_id,
     ngram_join,
     sharding,
@@ -106,3 +107,18 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Documents grouped by near-equal sets of three-word shingles (Jaccard 0.9 or more)."""
     docs = _table(spark, tables_dir, "documents")
     return ngram_join.link_documents(docs, shingle_words=3, percent=90)
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text that it restores to."""
+    docs = _table(spark, tables_dir, "documents")
+    made = infilling.restore_texts(infilling.make_examples(docs, seed=7))
+    return made.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
