@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pvrelay.llm import (
     byte_bpe,
+    context_mixing,
     decontamination,
     html_text,
     infilling,
@@ -122,3 +123,10 @@ def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("example", 256).alias("output_sha256"),
         F.sha2("restored", 256).alias("restored_sha256"),
     )
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = context_mixing.score_texts(docs, train=_fold(10) != 0)
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), *scored.columns[1:])
