@@ -2,7 +2,7 @@
 
 import pytest
 
-from pvrelay.operators import diagnostics, translate
+from pvrelay.operators import diagnostics, scan, translate
 from pvrelay.plans import expected_sql as sql
 from pvrelay.sources.tables import read_registrations
 
@@ -38,10 +38,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("hot_rows", [0, 100])
 @pytest.mark.parametrize("job,query", CASES, ids=[
     "commands", "trace", "channel_changes", "timestamp_inversions", "foreign_unsubscribes",
     "live_after_translation", "subscription_spans"])
-def test_tiny_blocks_match_sql(spark, job, query):
+def test_tiny_blocks_match_sql(spark, monkeypatch, job, query, hot_rows):
+    monkeypatch.setattr(scan, "HOT_ROWS", hot_rows)
     d = data_dir("sf0.01")
     assert_same(job(read_registrations(spark, d)), d, query)
 
