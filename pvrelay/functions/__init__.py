@@ -4,6 +4,8 @@ from pvrelay.functions.commands import (
     DEFAULT_KEY_TOPIC,
     DEFAULT_MASK,
     EPICS_KIND,
+    alarm_from_value,
+    channel_from_key,
     channel_of,
     command_key,
     command_value,

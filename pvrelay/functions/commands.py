@@ -88,6 +88,27 @@ def command_value(
     )
 
 
+def _text_between(text: Column, before: str, after: str) -> Column:
+    """What stands between ``before`` and ``after``, verbatim; NULL if ``text`` has another form."""
+    fixed = len(before) + len(after)
+    fits = text.startswith(before) & text.endswith(after) & (F.length(text) >= fixed)
+    return F.when(fits, F.substring(text, F.lit(len(before) + 1), F.length(text) - fixed))
+
+
+def channel_from_key(key: str | Column = "key", key_topic: str = DEFAULT_KEY_TOPIC) -> Column:
+    """The channel that :func:`command_key` made ``key`` of; NULL for keys of any other form.
+
+    Names were inserted unescaped, so they are cut out as text: a JSON parser would fail on a
+    quote and change a backslash.
+    """
+    return _text_between(_col(key), '{"topic":"' + key_topic + '","channel":"', '"}')
+
+
+def alarm_from_value(value: str | Column = "value", mask: str = DEFAULT_MASK) -> Column:
+    """The alarm that :func:`command_value` made ``value`` of; NULL for deletes and other forms."""
+    return _text_between(_col(value), '{"mask":"' + mask + '","outkey":"', '"}')
+
+
 def processing_timestamp() -> Column:
     """Wall-clock processing time at millisecond precision.
 

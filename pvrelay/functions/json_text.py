@@ -1,4 +1,4 @@
-"""Strict JSON validity (RFC 8259) of command text.
+"""Strict JSON (RFC 8259) in command text: string members of an object, and validity.
 
 Command text is a fixed JSON template with names inserted unescaped.  The template is valid JSON,
 so a text can only be invalid when an inserted name holds a double quote, a backslash or a control
@@ -27,6 +27,20 @@ def needs_json_check(name: str | Column) -> Column:
     return F.coalesce(c.rlike(_SUSPICIOUS), F.lit(False))
 
 
+def string_member(text: str | Column, name: str) -> Column:
+    """The member ``name`` of a JSON object, if it is a string; NULL for anything else.
+
+    ``text`` must be one object and nothing more.  The parser stops after the first value, so the
+    text is read as the first element of an array whose end shows that all of it was used.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    parsed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end"]')))
+    complete = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    member = f"$[0].{name}"
+    is_string = F.schema_of_variant(F.try_variant_get(parsed, member, "variant")) == "STRING"
+    return F.when(complete & is_string, F.try_variant_get(parsed, member, "string"))
+
+
 def _reject_constant(token: str):
     raise ValueError(f"non-standard JSON constant {token}")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pvrelay.config import DEFAULT_MICROS_PER_BLOCK, DEFAULT_OFFSETS_PER_BLOCK
 from pvrelay.functions import channel_of, command_key, command_value, is_epics, is_tombstone
+from pvrelay.functions.json_text import string_member
 from pvrelay.operators.compaction import compact_command_log, latest_per_key
 from pvrelay.operators.scan import offset_block, scan_before, time_block
 from pvrelay.operators.translate import RECORD_ORDER, outcome_of, resolve
@@ -304,13 +305,8 @@ def orphaned_subscriptions(
 def live_channels_in_log(command_log: DataFrame, key_topic: str = "alarm-activations") -> DataFrame:
     """Channels named by the live keys of a command log; keys that are not such JSON are skipped."""
     live = compact_command_log(command_log)
-    parsed = F.from_json("key", "topic string, channel string")
-    return (
-        live.select(parsed.alias("k"))
-        .filter((F.col("k.topic") == key_topic) & F.col("k.channel").isNotNull())
-        .select(F.col("k.channel").alias("channel"))
-        .distinct()
-    )
+    named = live.filter(string_member("key", "topic") == key_topic)
+    return named.select(string_member("key", "channel").alias("channel")).dropna().distinct()
 
 
 def channel_reconciliation(command_log: DataFrame, registrations: DataFrame) -> DataFrame:

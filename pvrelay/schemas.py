@@ -76,4 +76,7 @@ TABLES = {
     "channel_state": CHANNEL_STATE,
     "command_log": COMMAND_LOG,
     "schema_versions": SCHEMA_VERSIONS,
+    "damaged_records": RECORDS,
+    "service_registrations": REGISTRATIONS,
+    "service_commands": COMMAND_LOG,
 }

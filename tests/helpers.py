@@ -13,6 +13,9 @@ TABLES = [
     "channel_state",
     "command_log",
     "schema_versions",
+    "damaged_records",
+    "service_registrations",
+    "service_commands",
 ]
 
 
