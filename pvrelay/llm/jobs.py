@@ -70,8 +70,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out to measure it."""
     docs = _table(spark, tables_dir, "documents")
-    labelled = docs.join(_table(spark, tables_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit_toxicity_model(labelled.filter(_fold(5) != 0))
+    model = toxicity.fit_toxicity_model(docs, _table(spark, tables_dir, "labels").filter(_fold(5) != 0))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 

@@ -9,6 +9,7 @@ all of them, measured against the texts each centroid was made from, is rejected
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pvrelay.config import ship_package, spread_for_python
 from pvrelay.llm.text_bytes import ASCII_LOWER, text_chunks
+from pvrelay.llm.training_texts import text_hash, training_texts
 
 BUCKETS = 1 << 12
 UNKNOWN = "und"
@@ -105,7 +107,7 @@ def fit_language_model(
     """Learn centroids from labelled texts.
 
     Document frequencies come from every labelled text.  Clustering uses at most
-    ``rows_per_language`` texts of each language, those with the smallest hash of their text;
+    ``rows_per_language`` distinct texts of each language, those with the smallest hash;
     only their hashed counts reach the driver.  ``margin`` is the share of a centroid's lowest
     training closeness below which a text counts as foreign to it.  Rows without a language or
     without any letter are left out; without any other row every text will be unknown.
@@ -138,21 +140,18 @@ def fit_language_model(
 
     def counts(batches):
         for batch in batches:
-            packed = [c.astype(np.uint16).tobytes() for c in gram_counts(batch.column(1))]
-            yield pa.RecordBatch.from_pydict({"lang": batch.column(0), "counts": pa.array(packed, pa.binary())})
-
-    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+            packed = [np.minimum(c, 65_535).astype(np.uint16).tobytes() for c in gram_counts(batch.column(1))]
+            yield pa.RecordBatch.from_pydict(
+                {"lang": batch.column(0), "hash": batch.column(2), "counts": pa.array(packed, pa.binary())}
+            )
+
+    labels = rows.select(text_hash().alias("hash"), F.col("lang").alias("label"))
+    sample = training_texts(rows, labels, rows_per_language).select("label", "text", "hash")
+    packed = sorted(map(tuple, sample.mapInArrow(counts, "lang string, hash long, counts binary").collect()))
     centroids, names, least = [], [], []
-    for language in languages:
-        some = (
-            rows.filter(F.col("lang") == language)
-            .select("lang", "text", F.xxhash64("text").alias("order"))
-            .orderBy("order")
-            .limit(rows_per_language)
-            .select("lang", "text")
-        )
-        packed = [r.counts for r in some.mapInArrow(counts, "lang string, counts binary").collect()]
-        grams = np.frombuffer(b"".join(packed), dtype=np.uint16).reshape(-1, BUCKETS).astype(np.float32)
+    for language, found in groupby(packed, key=lambda row: row[0]):
+        grams = np.frombuffer(b"".join(row[2] for row in found), dtype=np.uint16)
+        grams = grams.reshape(-1, BUCKETS).astype(np.float32)
         vectors = unit_vectors(grams, idf)
         own = _clusters(vectors, centroids_per_language)
         cosines = vectors @ own.T

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pvrelay.config import ship_package, spread_for_python
 from pvrelay.llm.text_bytes import WHITESPACE, WordHasher, text_chunks, word_spans
+from pvrelay.llm.training_texts import text_hash, training_texts
 
 TABLE_BITS = 18
 DECAY = 0.6
@@ -263,26 +264,10 @@ def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 12.0, float((low + high) / 2)
 
 
-def training_sample(
-    labelled: DataFrame, text_col: str, label_col: str, rows_per_label: int, longest_text: int
-) -> DataFrame:
-    """At most ``rows_per_label`` distinct texts of each label, those with the smallest text hash.
-
-    Copies of a text share its hash, so they count once; else they could crowd out all others.
-    """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter(
-        F.col("text").isNotNull() & (F.length("text") <= longest_text)
-    )
-
-    def smallest(label: int) -> DataFrame:
-        some = rows.filter(F.col("toxic") == label).distinct().withColumn("order", F.xxhash64("text"))
-        return some.orderBy("order").limit(rows_per_label).select("text", "toxic")
-
-    return smallest(0).union(smallest(1))
-
-
 def fit_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
     rows_per_label: int = 2500,
@@ -290,11 +275,16 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on at most ``rows_per_label`` distinct texts of each label, those with the smallest hash.
 
-    Only texts of up to ``longest_text`` characters are learnt from.  Rows without text or label
-    are left out.  If one label is missing, every text will score near 0.  One task trains on the
-    sample, so that neither texts nor training take up the driver.
+    ``labels`` tells by ``id_col`` which of ``docs`` are toxic (1) or not (0).  Only texts of up to
+    ``longest_text`` characters are learnt from.  Rows without id, text or label are left out.  If
+    one label is missing, every text will score near 0.  One task trains on the sample, so that
+    neither texts nor training take up the driver.
     """
-    ship_package(labelled.sparkSession)
+    ship_package(docs.sparkSession)
+    short = docs.filter(F.length(text_col) <= longest_text)
+    flags = labels.select(id_col, F.col(label_col).cast("int").alias("label")).filter("label IN (0, 1)")
+    labelled = short.select(id_col, text_hash(text_col).alias("hash")).join(flags, id_col)
+
     def fit(batches):
         texts, toxic = [], []
         for batch in batches:
@@ -305,7 +295,8 @@ def fit_toxicity_model(
             {"weights": [model.weights.tobytes()], "slope": [model.slope], "middle": [model.middle]}
         )
 
-    sample = training_sample(labelled, text_col, label_col, rows_per_label, longest_text).coalesce(1)
+    sample = training_texts(short, labelled, rows_per_label, text_col).coalesce(1)
+    sample = sample.sortWithinPartitions("label", "hash").select("text", "label")
     found = sample.mapInArrow(fit, "weights binary, slope double, middle double").first()
     if found is None:  # Spark may skip the task if it knows that there are no rows
         return _never_toxic()

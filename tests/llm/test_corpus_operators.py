@@ -4,8 +4,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pvrelay.llm import decontamination, language_id, ngram_join, sharding, toxicity, vector_search
+from pvrelay.llm import decontamination, language_id, ngram_join, sharding, vector_search
+from pvrelay.llm.training_texts import text_hash, training_texts
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -118,8 +120,9 @@ def test_languages_and_texts_without_letters(spark):
 def test_copies_do_not_crowd_other_texts_out_of_training(spark):
     rows = [(f"text {i}", i % 2) for i in range(12)] * 20
     df = spark.createDataFrame(rows, "text string, toxic int")
-    got = toxicity.training_sample(df, "text", "toxic", rows_per_label=4, longest_text=100).collect()
-    assert len({r.text for r in got}) == 8 and sum(r.toxic for r in got) == 4
+    labelled = df.select(text_hash().alias("hash"), F.col("toxic").alias("label"))
+    got = training_texts(df, labelled, per_label=4).collect()
+    assert len({r.text for r in got}) == len(got) == 8 and sum(r.label for r in got) == 4
 
 
 @pytest.mark.parametrize("apply", [
