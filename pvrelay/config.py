@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -111,3 +113,16 @@ def written_copy(df, job: str):
     path = scratch_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_copy(df, job: str) -> Iterator:
+    """Like :func:`written_copy`, for the length of a ``with`` block: the copy is removed after it."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, job)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -285,19 +285,16 @@ def translate_resume(
 
 
 def write_command_topic(
-    spark: SparkSession, tables_dir: str, out_path: str | None = None, retry: bool = False
+    spark: SparkSession, tables_dir: str, out_path: str | None = None
 ) -> DataFrame:
     """Write the translated commands as a folder-backed command topic and read them back.
 
-    A retried batch replaces its earlier attempt (``retry`` writes the batch a second time to
-    exercise that).  Returns key, value, headers, src_offset, seq (position within the key in
-    written order).
+    A batch written again replaces its earlier attempt.  Returns key, value, headers, src_offset,
+    seq (position within the key in written order).
     """
     cmds = translate.translate(read_registrations(spark, tables_dir))
     out_path = out_path or scratch_dir(spark, "command_topic")
     command_topic.write_command_folder(cmds, out_path, batch_id=0)
-    if retry:
-        command_topic.write_command_folder(cmds, out_path, batch_id=0)
     back = command_topic.read_command_folder(spark, out_path)
     return back.select("key", "value", "headers", "src_offset", "seq")
 
