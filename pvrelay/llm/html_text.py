@@ -2,7 +2,8 @@
 
 The first pass judges each block alone by its length, its share of common function words and its
 share of linked text.  Blocks too short to judge then take the verdict of the nearest decided
-blocks around them.  Markup that names its purpose, such as navigation or a comment list, settles
+blocks around them.  In a language whose function words are not known, length and links decide.
+Markup that names its purpose, such as navigation or a comment list, settles
 its blocks beforehand, unless such a name only describes the layout around the article.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvrelay.config import ship_package, spread_for_python
+from pvrelay.llm.html_tags import scan_tags
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -30,11 +33,6 @@ STOP_WORDS = frozenset(
     al como con del el ella esta las lo los más no para pero por se su sus una y""".split()
 )
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S
-)
-# Content that is never text, up to its own end tag.
-_RAW = frozenset("script style noscript template textarea svg iframe object select title".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s "
     "samp small span strike strong sub sup time tt u var wbr".split()
@@ -61,6 +59,10 @@ LONG = 200
 MANY_STOP_WORDS = 0.30
 FEW_STOP_WORDS = 0.12
 MANY_LINKS = 0.33
+# Elements named against their text, one inside the other, beyond which more names add nothing.
+DEEPEST_NAMES = 50
+# Characters that stand for a syllable or a word.
+_WIDE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 
 @dataclass
@@ -81,6 +83,7 @@ class Block:
     article: bool = False
     heading: bool = False
     named: tuple[Named, ...] = ()
+    known_language: bool = True
 
     @cached_property
     def text(self) -> str:
@@ -92,9 +95,19 @@ class Block:
         words = self.text.lower().split()
         return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
+    @cached_property
+    def size(self) -> int:
+        """Length in letters, of which a wide character stands for three."""
+        return len(self.text) + 2 * len(_WIDE.findall(self.text))
+
+    @property
+    def is_linked(self) -> bool:
+        return self.linked > MANY_LINKS * len(self.text)
+
     def is_prose(self, least: int) -> bool:
-        text = self.text
-        return len(text) >= least and self.linked <= MANY_LINKS * len(text) and self.stop_words >= MANY_STOP_WORDS
+        if self.size < least or self.is_linked:
+            return False
+        return self.stop_words >= MANY_STOP_WORDS or not self.known_language
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -135,6 +148,14 @@ def _settle_names(blocks: list[Block]) -> None:
         block.aside = block.aside or bool(against(block))
 
 
+def _judge_language(blocks: list[Block]) -> None:
+    """Tell all blocks whether the page's longest text has function words that are known."""
+    longest = max((b for b in blocks if not b.is_linked), key=lambda b: b.size, default=None)
+    if longest is not None and longest.size >= LONG and longest.stop_words < FEW_STOP_WORDS:
+        for block in blocks:
+            block.known_language = False
+
+
 def split_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without markup."""
     blocks, block = [], Block()
@@ -142,23 +163,16 @@ def split_blocks(page: str) -> list[Block]:
     inside: list[Named] = []
     aside = links = article = 0
     article_found = False
-    at, raw = 0, None
-    for found in _TOKEN.finditer(page):
-        if raw is None and found.start() > at:
-            text = page[at : found.start()]
+    open_names: Counter[str] = Counter()
+    at = 0
+    for tag in scan_tags(page):
+        if tag.start > at:
+            text = page[at : tag.start]
             block.parts.append(text)
             block.linked += len(text.strip()) if links else 0
-        at = found.end()
-        name = (found[2] or "").lower()
+        at, name, closing = tag.end, tag.name, tag.closing
         if not name:
             continue
-        closing = bool(found[1])
-        if raw is not None:
-            raw = None if closing and name == raw else raw
-            continue
-        if not closing and name in _RAW:
-            raw = name
-            continue
         if name not in _INLINE:
             if block.parts:
                 blocks.append(block)
@@ -166,9 +180,10 @@ def split_blocks(page: str) -> list[Block]:
         if name == "a":
             links = 0 if closing else 1
         elif closing:
-            if any(n == name for n, *_ in open_tags):
+            if open_names[name]:
                 while open_tags:
                     last, set_aside, named = open_tags.pop()
+                    open_names[last] -= 1
                     aside -= set_aside
                     if named:
                         inside.pop()
@@ -176,9 +191,10 @@ def split_blocks(page: str) -> list[Block]:
                     if last == name:
                         break
         elif name not in _VOID and name not in ("p", "li"):
-            set_aside = _is_aside(name, found[3], article > 0)
-            named = None if set_aside else _named(name, found[3])
+            set_aside = _is_aside(name, tag.attributes, article > 0)
+            named = None if set_aside or len(inside) >= DEEPEST_NAMES else _named(name, tag.attributes)
             open_tags.append((name, set_aside, named))
+            open_names[name] += 1
             aside += set_aside
             if named:
                 inside.append(named)
@@ -189,18 +205,18 @@ def split_blocks(page: str) -> list[Block]:
                     for element in inside:
                         element.wraps_article = True
                     article_found = article_found or name == "article"
-        elif _is_aside(name, found[3], article > 0):
+        elif _is_aside(name, tag.attributes, article > 0):
             block.aside = True
-        elif name not in _INLINE and (own := _named(name, found[3])):
+        elif name not in _INLINE and (own := _named(name, tag.attributes)):
             block.named = (own,)
         if name not in _INLINE:
             block.aside = block.aside or aside > 0
             block.named = (*inside, *block.named)
             block.article = article > 0
             block.heading = not closing and re.fullmatch("h[1-6]", name) is not None
-    if raw is None:
-        block.parts.append(page[at:])
+    block.parts.append(page[at:])
     blocks = [b for b in [*blocks, block] if b.text]
+    _judge_language(blocks)
     _settle_names(blocks)
     return blocks
 
@@ -210,31 +226,42 @@ def _first_pass(block: Block) -> bool | None:
     text = block.text
     if block.aside:
         return False
-    if block.linked > MANY_LINKS * len(text):
+    if block.is_linked:
         return False
-    if len(text) < SHORT or block.heading:
+    if block.size < SHORT or block.heading:
         return None
+    if not block.known_language:
+        return True if block.size >= LONG else None
     stop = block.stop_words
     if stop >= MANY_STOP_WORDS or stop >= FEW_STOP_WORDS and (len(text) >= LONG or block.article):
         return True
     return None if block.article or stop >= FEW_STOP_WORDS else False
 
 
+def _nearest(decided: list[bool]) -> list[list[int]]:
+    """For each place the nearest decided ones before and after it, as far as there are any."""
+    sides: list[list[int]] = [[] for _ in decided]
+    for places in (range(len(decided)), range(len(decided) - 1, -1, -1)):
+        last = None
+        for i in places:
+            if last is not None:
+                sides[i].append(last)
+            if decided[i]:
+                last = i
+    return sides
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by one space; empty if there is none."""
     blocks = split_blocks(page or "")
     verdicts = [_first_pass(b) for b in blocks]
+    around = _nearest([v is not None for v in verdicts])
+    # Blocks set aside by their markup say nothing about an article's own blocks.
+    around_own = _nearest([v is not None and not b.aside for b, v in zip(blocks, verdicts, strict=True)])
     kept = []
     for i, (block, verdict) in enumerate(zip(blocks, verdicts, strict=True)):
         if verdict is None:
-            sides = []
-            for step in (-1, 1):
-                j = i + step
-                # Blocks set aside by their markup say nothing about an article's own blocks.
-                while 0 <= j < len(blocks) and (verdicts[j] is None or block.article and blocks[j].aside):
-                    j += step
-                if 0 <= j < len(blocks):
-                    sides.append((abs(j - i), not verdicts[j]))
+            sides = [(abs(j - i), not verdicts[j]) for j in (around_own if block.article else around)[i]]
             verdict = not min(sides)[1] if sides else block.article or len(blocks) == 1
             if block.heading and (i + 1 < len(blocks)) and any(not far for _, far in sides):
                 verdict = True
