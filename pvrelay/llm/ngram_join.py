@@ -5,25 +5,27 @@ the first few shingles of both sets, under any order of all shingles, have one i
 order that puts rare shingles first makes such prefixes selective, and a pair must pass under
 three different orders before its sets are compared:
 
-1. One pass counts shingles in a fixed-size table of hashed counters; a shingle's rarity class is
-   the logarithm of its counter.  Orders differ in how they break ties within a class.
-2. One pass writes a slim row per text: its set's hash, the prefix under the first order, bit masks
-   of the prefixes under the others, and a bitmap of the set that bounds how far two sets differ.
-3. Texts with equal sets become one class.  Each class is compared with the most typical class on
-   every prefix shingle it shares, which links groups of near copies without pairing them all.
+1. One pass writes a slim row per text: its set's hash, a bitmap of the set that bounds how far two
+   sets differ, and those of its shingles whose hash is low.  All orders put low hashes first, so
+   these shingles hold the whole prefix and only they need counting.  Texts with equal sets become
+   one class.
+2. Spark counts these shingles over all classes.  Each order sorts them by that count, the first
+   exactly and the others by its logarithm, and breaks ties in its own way.  A shingle of one class
+   links nothing, so a text with enough of them drops out here.
+3. Each class is compared with the most typical class on every prefix shingle it shares, which
+   links groups of near copies without pairing them all.
 4. Classes on one prefix shingle that step 3 left apart are paired, unless both lie in the group
    that holds most of that shingle's classes.  No link is lost: every skipped pair is connected.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvrelay.config import ship_package, spread_for_python, written_copy
@@ -38,9 +40,8 @@ from pvrelay.llm.text_bytes import (
     word_spans,
 )
 
-# Rare-first orders need counts, not exact ones: 2^22 counters take 4 MB as rarity classes.
-COUNTER_BITS = 22
-_SEGMENTS = 256
+# Shingles counted, as a multiple of the prefix's share of a set.
+COUNTED_PREFIXES = 2
 _BITMAP_LONGS = 8
 _BITMAP = [f"bits{i}" for i in range(_BITMAP_LONGS)]
 # Clusters broadcast the keys of a lookup only below this many rows (8 bytes each).
@@ -59,105 +60,65 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words[cuts[i] : cuts[i + 1]], size))
 
 
-def _counter_of(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64((1 << COUNTER_BITS) - 1)).astype(np.int64)
+def _leading(shingles: np.ndarray, scrambled: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles that can be in the set's prefix, and how many of them the prefix leaves out."""
+    n = len(shingles)
+    length = n - (percent * n + 99) // 100 + 1
+    low = scrambled < np.uint64(min(COUNTED_PREFIXES * (100 - percent) / 100, 0.999) * 2**64)
+    if low.sum() < length:
+        return shingles[np.argsort(scrambled)[:length]], 0
+    return shingles[low], int(low.sum()) - length
 
 
-def shingle_rarity(texts: DataFrame, size: int) -> np.ndarray:
-    """Rarity class of every counter: the base-2 logarithm of how many texts' shingles fall on it.
-
-    ``texts`` has one string column.  Each task counts into one table; the tables' segments are
-    dealt out and summed as they arrive, so that no task holds more than its own segments' sums.
-    """
-    width = (1 << COUNTER_BITS) // _SEGMENTS
-
-    def packed(rows: dict[int, bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict(
-            {
-                "segment": pa.array(rows.keys(), pa.int32()),
-                "part": pa.array([zlib.compress(p, 1) for p in rows.values()], pa.binary()),
-            }
-        )
-
-    def count(batches):
-        table = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
-        for batch in batches:
-            for shingles in _shingle_sets(batch.column(0), size):
-                np.add.at(table, _counter_of(shingles), 1)
-        yield packed({i: p.tobytes() for i, p in enumerate(table.reshape(_SEGMENTS, -1)) if p.any()})
-
-    def classify(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for segment, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = sums.setdefault(segment, np.zeros(width, dtype=np.uint64))
-                total += np.frombuffer(zlib.decompress(part), dtype=np.uint32)
-        yield packed({i: np.log2(np.maximum(t, 1)).astype(np.uint8).tobytes() for i, t in sums.items()})
-
-    schema = "segment int, part binary"
-    total = texts.mapInArrow(count, schema).repartition("segment").mapInArrow(classify, schema)
-    rarity = np.zeros((_SEGMENTS, width), dtype=np.uint8)
-    for row in total.collect():  # _SEGMENTS rows at most, a fixed size in all
-        rarity[row.segment] = np.frombuffer(zlib.decompress(row.part), dtype=np.uint8)
-    return rarity.reshape(-1)
-
-
-def _prefix(shingles, classes, length, order) -> np.ndarray:
-    """The first ``length`` shingles, rare classes first, ties broken as ``order`` has it."""
-    rank = mix(shingles ^ np.uint64(order)) >> np.uint64(6)
-    return shingles[np.argsort((classes << np.uint64(58)) | rank)[:length]]
-
-
-def _mask(shingles: np.ndarray) -> np.ndarray:
-    return np.bitwise_or.reduce(np.uint64(1) << (mix(shingles) >> np.uint64(58)))
-
-
-def _features(batches, size: int, percent: int, rarity):
-    table = rarity.value
+def _features(batches, size: int, percent: int):
     for batch in batches:
-        columns: dict[str, list] = {k: [] for k in ("n", "high", "low", "typical", "mask2", "mask3", "prefix")}
+        columns: dict[str, list] = {k: [] for k in ("n", "high", "low", "surplus", "leading")}
         bitmaps = []
         for shingles in _shingle_sets(batch.column(1), size):
-            n = len(shingles)
-            columns["n"].append(n)
-            if n == 0:
-                for k in ("high", "low", "typical", "mask2", "mask3"):
-                    columns[k].append(0)
-                columns["prefix"].append(np.zeros(0, np.int64))
-                bitmaps.append(np.zeros(_BITMAP_LONGS, np.int64))
-                continue
-            classes = table[_counter_of(shingles)].astype(np.uint64)
-            length = n - (percent * n + 99) // 100 + 1
             scrambled = mix(shingles)
+            leading, surplus = _leading(shingles, scrambled, percent) if len(shingles) else (shingles, 0)
             bits = np.zeros(64 * _BITMAP_LONGS, dtype=np.uint8)
             bits[(scrambled % np.uint64(len(bits))).astype(np.int64)] = 1
             bitmaps.append(np.packbits(bits).view(np.int64))
-            columns["high"].append(int(shingles.sum().view(np.int64)))
-            columns["low"].append(int(scrambled.sum().view(np.int64)))
-            columns["typical"].append(float(classes.mean()))
-            columns["prefix"].append(_prefix(shingles, classes, length, 1).view(np.int64))
-            for k in (2, 3):
-                mask = _mask(_prefix(shingles, classes, length, k))
-                columns[f"mask{k}"].append(int(mask.view(np.int64)))
-        types = {"n": pa.int64(), "typical": pa.float64(), "prefix": pa.list_(pa.int64())}
+            columns["n"].append(len(shingles))
+            columns["high"].append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
+            columns["low"].append(int(scrambled.sum(dtype=np.uint64).view(np.int64)))
+            columns["surplus"].append(surplus)
+            columns["leading"].append(leading.view(np.int64))
         out = {"id": batch.column(0)}
-        out |= {k: pa.array(v, types.get(k, pa.int64())) for k, v in columns.items()}
+        out |= {k: pa.array(v, pa.list_(pa.int64()) if k == "leading" else pa.int64()) for k, v in columns.items()}
         stacked = np.array(bitmaps, dtype=np.int64).reshape(-1, _BITMAP_LONGS)
         out |= {name: pa.array(stacked[:, i]) for i, name in enumerate(_BITMAP)}
         yield pa.RecordBatch.from_pydict(out)
 
 
+def _prefixes(classes: DataFrame) -> DataFrame:
+    """Shingles that several classes share and that lie in a prefix: ``shingle, node, typical``
+    and ``in1``, ``in2``, ``in3``, which tell under which orders.
+
+    Unshared shingles come first in every order, so a prefix is what remains of a class's shared
+    ones once its ``surplus`` commonest are gone.
+    """
+    held = classes.select("node", "n", "surplus", F.explode("leading").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("classes")).filter("classes > 1")
+    held = held.join(shared, "shingle").withColumn("magnitude", F.floor(F.log2("classes")))
+    own = Window.partitionBy("node")
+    for k, count in enumerate(("classes", "magnitude", "magnitude"), 1):
+        order = own.orderBy(F.desc(count), F.xxhash64("shingle", F.lit(k)), "shingle")
+        held = held.withColumn(f"in{k}", F.row_number().over(order) > F.col("surplus"))
+    typical = F.sum(F.log2("classes")).over(own) / F.col("n")
+    return held.withColumn("typical", typical).select("shingle", "node", "typical", "in1", "in2", "in3")
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose similarity is surely below the threshold."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     differ = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _BITMAP)
-    shared = F.lit(True)
-    for mask in ("mask2", "mask3"):
-        shared = shared & (F.col(f"{a}.{mask}").bitwiseAND(F.col(f"{b}.{mask}")) != 0)
     return (
         (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
-        & shared
         & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
+        & F.arrays_overlap(f"{a}.prefix2", f"{b}.prefix2")
+        & F.arrays_overlap(f"{a}.prefix3", f"{b}.prefix3")
     )
 
 
@@ -229,17 +190,15 @@ def link_documents(
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spread = spread_for_python(docs)
-    rarity = spark.sparkContext.broadcast(shingle_rarity(spread.select("text"), shingle_words))
     id_type = docs.schema["id"].dataType.simpleString()
     schema = (
-        f"id {id_type}, n long, high long, low long, typical double, mask2 long, mask3 long, "
-        "prefix array<long>, " + ", ".join(f"{c} long" for c in _BITMAP)
+        f"id {id_type}, n long, high long, low long, surplus long, leading array<long>, "
+        + ", ".join(f"{c} long" for c in _BITMAP)
     )
     features = written_copy(
-        spread.mapInArrow(
-            lambda batches: _features(batches, shingle_words, percent, rarity), schema
-        ).withColumn("node", F.monotonically_increasing_id()),
+        spread_for_python(docs)
+        .mapInArrow(lambda batches: _features(batches, shingle_words, percent), schema)
+        .withColumn("node", F.monotonically_increasing_id()),
         "ngram-join",
     )
     some = features.filter("n > 0")
@@ -248,19 +207,22 @@ def link_documents(
         some.join(same_set.select(F.col("class").alias("node")), "node", "left_semi"), "ngram-join"
     )
 
-    # Only prefix shingles of several classes can link any.  The most typical class leads.
-    shared = (
-        classes.select("node", "typical", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("members"), F.max_by("node", "typical").alias("leader"))
+    prefixes = written_copy(_prefixes(classes).filter("in1 or in2 or in3"), "ngram-join")
+    others = prefixes.groupBy("node").agg(
+        *(F.collect_list(F.when(F.col(f"in{k}"), F.hash("shingle"))).alias(f"prefix{k}") for k in (2, 3))
+    )
+    slim = written_copy(
+        classes.select("node", "n", *_BITMAP).join(others, "node"), "ngram-join"
+    )
+    # The most typical class on a shingle leads.
+    first = prefixes.filter("in1")
+    leaders = (
+        first.groupBy("shingle")
+        .agg(F.count("*").alias("members"), F.max_by("node", F.struct("typical", "node")).alias("leader"))
         .filter("members > 1")
         .select("shingle", "leader")
     )
-    postings = written_copy(
-        classes.select("node", F.explode("prefix").alias("shingle")).join(shared, "shingle"),
-        "ngram-join",
-    )
-    slim = classes.select("node", "n", "mask2", "mask3", *_BITMAP)
+    postings = written_copy(first.select("shingle", "node").join(leaders, "shingle"), "ngram-join")
     led = (
         postings.filter("node <> leader")
         .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
