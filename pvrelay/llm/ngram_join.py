@@ -117,8 +117,17 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (
         (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
         & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
-        & F.arrays_overlap(f"{a}.prefix2", f"{b}.prefix2")
-        & F.arrays_overlap(f"{a}.prefix3", f"{b}.prefix3")
+    )
+
+
+def _sharing_prefixes(pairs: DataFrame, others: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose prefixes under the second and the third order meet as well."""
+    x, y = others.alias("x"), others.alias("y")
+    return (
+        pairs.join(x, F.col("a") == F.col("x.node"))
+        .join(y, F.col("b") == F.col("y.node"))
+        .filter(F.arrays_overlap("x.prefix2", "y.prefix2") & F.arrays_overlap("x.prefix3", "y.prefix3"))
+        .select("a", "b")
     )
 
 
@@ -211,9 +220,9 @@ def link_documents(
     others = prefixes.groupBy("node").agg(
         *(F.collect_list(F.when(F.col(f"in{k}"), F.hash("shingle"))).alias(f"prefix{k}") for k in (2, 3))
     )
-    slim = written_copy(
-        classes.select("node", "n", *_BITMAP).join(others, "node"), "ngram-join"
-    )
+    others = written_copy(others, "ngram-join")
+    slim = classes.select("node", "n", *_BITMAP).join(others.select("node"), "node", "left_semi")
+    slim = written_copy(slim, "ngram-join")
     # The most typical class on a shingle leads.
     first = prefixes.filter("in1")
     leaders = (
@@ -232,7 +241,8 @@ def link_documents(
         .filter(_may_link("x", "y", percent))
         .select("a", "b")
     )
-    links = _verified(led, classes, docs, shingle_words, percent)
+    led = written_copy(led, "ngram-join")
+    links = _verified(_sharing_prefixes(led, others), classes, docs, shingle_words, percent)
     groups = written_copy(connected_components(links), "ngram-join")
 
     # Pair what is still apart, leaving out pairs within each shingle's largest group.
@@ -261,7 +271,7 @@ def link_documents(
         .distinct()
         .join(led, ["a", "b"], "left_anti")
     )
-    more = _verified(rest, classes, docs, shingle_words, percent)
+    more = _verified(_sharing_prefixes(rest, others), classes, docs, shingle_words, percent)
     if not more.isEmpty():
         groups = written_copy(connected_components(links.unionByName(more)), "ngram-join")
 
