@@ -14,8 +14,10 @@ three different orders before its sets are compared:
    links nothing, so a text with enough of them drops out here.
 3. Each class is compared with the most typical class on every prefix shingle it shares, which
    links groups of near copies without pairing them all.
-4. Classes on one prefix shingle that step 3 left apart are paired, unless both lie in the group
-   that holds most of that shingle's classes.  No link is lost: every skipped pair is connected.
+4. Those still outside the group that holds most of a shingle's classes are compared with several
+   members of it, since copies of one text may each differ too much from the most typical one.
+5. Classes on one prefix shingle that are apart even now are paired, unless both lie in its largest
+   group.  No link is lost: every skipped pair is connected.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ from pvrelay.llm.text_bytes import (
 
 # Shingles counted, as a multiple of the prefix's share of a set.
 COUNTED_PREFIXES = 2
+# Members of a group that a class outside it is compared with, in turn, before it meets them all.
+HUBS = (16, 128)
 _BITMAP_LONGS = 8
 _BITMAP = [f"bits{i}" for i in range(_BITMAP_LONGS)]
 # Clusters broadcast the keys of a lookup only below this many rows (8 bytes each).
@@ -131,6 +135,34 @@ def _sharing_prefixes(pairs: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def _near(met: DataFrame, slim: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of ``met (node, leader)`` that may link by size and bitmap."""
+    return (
+        met.filter("node <> leader")
+        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+        .distinct()
+        .join(slim.alias("x"), F.col("a") == F.col("x.node"))
+        .join(slim.alias("y"), F.col("b") == F.col("y.node"))
+        .filter(_may_link("x", "y", percent))
+        .select("a", "b")
+    )
+
+
+def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """``shingle, node, root, largest`` of the shingles whose classes lie in several groups."""
+    rooted = postings.join(groups, "node", "left").select(
+        "shingle", "node", F.coalesce("root", "node").alias("root")
+    )
+    sizes = rooted.groupBy("shingle", "root").agg(F.count("*").alias("members"))
+    largest = (
+        sizes.groupBy("shingle")
+        .agg(F.count("*").alias("roots"), F.max_by("root", "members").alias("largest"))
+        .filter("roots > 1")
+        .select("shingle", "largest")
+    )
+    return written_copy(rooted.join(largest, "shingle"), "ngram-join")
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int):
     """The pairs (a, b) of class nodes whose whole shingle sets reach the threshold."""
     pairs = written_copy(pairs, "ngram-join")
@@ -232,31 +264,26 @@ def link_documents(
         .select("shingle", "leader")
     )
     postings = written_copy(first.select("shingle", "node").join(leaders, "shingle"), "ngram-join")
-    led = (
-        postings.filter("node <> leader")
-        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        .distinct()
-        .join(slim.alias("x"), F.col("a") == F.col("x.node"))
-        .join(slim.alias("y"), F.col("b") == F.col("y.node"))
-        .filter(_may_link("x", "y", percent))
-        .select("a", "b")
-    )
-    led = written_copy(led, "ngram-join")
-    links = _verified(_sharing_prefixes(led, others), classes, docs, shingle_words, percent)
+    met = written_copy(_near(postings, slim, percent), "ngram-join")
+    links = _verified(_sharing_prefixes(met, others), classes, docs, shingle_words, percent)
     groups = written_copy(connected_components(links), "ngram-join")
 
+    chance = F.xxhash64("node")
+    for count in HUBS:
+        apart = _apart(postings, groups)
+        hubs = (
+            apart.filter("root = largest")
+            .groupBy("shingle", F.pmod(chance, F.lit(count)).alias("hub"))
+            .agg(F.max_by("node", chance).alias("leader"))
+        )
+        again = _near(apart.filter("root <> largest").join(hubs, "shingle"), slim, percent)
+        again = written_copy(again.join(met, ["a", "b"], "left_anti"), "ngram-join")
+        more = _verified(_sharing_prefixes(again, others), classes, docs, shingle_words, percent)
+        met, links = met.unionByName(again), links.unionByName(more)
+        groups = written_copy(connected_components(links), "ngram-join")
+
     # Pair what is still apart, leaving out pairs within each shingle's largest group.
-    apart = postings.join(groups, "node", "left").select(
-        "shingle", "node", F.coalesce("root", "node").alias("root")
-    )
-    sizes = apart.groupBy("shingle", "root").agg(F.count("*").alias("members"))
-    largest = (
-        sizes.groupBy("shingle")
-        .agg(F.count("*").alias("roots"), F.max_by("root", "members").alias("largest"))
-        .filter("roots > 1")
-        .select("shingle", "largest")
-    )
-    apart = written_copy(apart.join(largest, "shingle").join(slim, "node"), "ngram-join")
+    apart = written_copy(_apart(postings, groups).join(slim, "node"), "ngram-join")
     rest = (
         apart.filter("root <> largest").alias("x")
         .join(
@@ -269,7 +296,7 @@ def link_documents(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
         )
         .distinct()
-        .join(led, ["a", "b"], "left_anti")
+        .join(met, ["a", "b"], "left_anti")
     )
     more = _verified(_sharing_prefixes(rest, others), classes, docs, shingle_words, percent)
     if not more.isEmpty():
