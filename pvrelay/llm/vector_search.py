@@ -182,12 +182,17 @@ def nearest_by_inner_product(
             for at in range(0, len(asked), 512):
                 part = asked[at : at + 512]
                 own = part["id"].to_numpy()
-                scores = np.stack(part["v"].to_numpy()) @ matrix.T
+                queries = np.stack(part["v"].to_numpy())
+                scores = queries @ matrix.T
                 scores[own[:, None] == ids[None, :]] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                score = np.take_along_axis(scores, best, axis=1)
-                real = score > -np.inf
-                out.append(pd.DataFrame({"query_id": np.repeat(own, real.sum(axis=1)), "id": ids[best][real], "score": score[real]}))
+                for name, query, row in zip(own, queries, scores, strict=True):
+                    # The last bits of a matrix product depend on its shape: rank by sums of one fixed order.
+                    least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+                    slack = 1e-9 * np.linalg.norm(query) * longest
+                    near = np.flatnonzero((row >= least - slack) & (row > -np.inf))
+                    exact = (matrix[near] * query).sum(axis=1)
+                    best = np.lexsort((ids[near], -exact))[:k]
+                    out.append(pd.DataFrame({"query_id": name, "id": ids[near][best], "score": exact[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
     keys = ["t", "bucket", "q", "b"]
