@@ -45,30 +45,53 @@ def test_contamination_equals_brute_force(spark):
     assert got == expected
 
 
-def test_similar_documents_share_a_component(spark):
-    base = WORDS[:60]
-    docs = [(i, " ".join(base[:i] + [f"new{i}"] + base[i + 1 :]), 0) for i in range(10, 22)]
-    docs += [(1, " ".join(base), 0), (2, " ".join(base), 0), (30, None, 0), (31, " ", 0), (32, "one", 0),
-             (33, "One", 0), (None, "one", 0), (40, " ".join(WORDS[100:160]), 0)]
-    df = spark.createDataFrame(docs, "doc_id long, text string, component_id long")
-    got = ngram_join.link_documents(df, shingle_words=3, percent=90).collect()
-    assert len(got) == len(docs)
-
+def _components(docs, size, percent):
+    """Brute force over all pairs of (id, text): sorted (id, shingles, smallest id reached)."""
     def shingles(text):
         ws = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
-        return {tuple(ws[i : i + 3]) for i in range(max(1, len(ws) - 2))} if ws else set()
+        return {tuple(ws[i : i + size]) for i in range(max(1, len(ws) - size + 1))} if ws else set()
 
-    sets = [shingles(t) for _, t, _ in docs]
+    sets = [shingles(t) for _, t in docs]
+    links = [[j for j, y in enumerate(sets) if x and y and 100 * len(x & y) >= percent * len(x | y)] for x in sets]
     root = list(range(len(docs)))
-    for _ in docs:
-        for i, x in enumerate(sets):
-            for j, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 90 * len(x | y):
-                    root[i] = root[j] = min(root[i], root[j])
+    changed = True
+    while changed:
+        least = [min([root[i], *(root[j] for j in js)]) for i, js in enumerate(links)]
+        changed, root = least != root, least
     smallest = {r: min((docs[i][0] for i in range(len(docs)) if root[i] == r and docs[i][0] is not None),
                        default=None) for r in root}
-    expected = sorted(((d[0], len(s), smallest[r]) for d, s, r in zip(docs, sets, root)), key=repr)
-    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr) == expected
+    return sorted(((d[0], len(s), smallest[r]) for d, s, r in zip(docs, sets, root)), key=repr)
+
+
+def _joined(df, **options):
+    got = ngram_join.link_documents(df, **options).collect()
+    return sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=repr)
+
+
+def test_similar_documents_share_a_component(spark):
+    base = WORDS[:60]
+    docs = [(i, " ".join(base[:i] + [f"new{i}"] + base[i + 1 :])) for i in range(10, 22)]
+    docs += [(1, " ".join(base)), (2, " ".join(base)), (30, None), (31, " "), (32, "one"),
+             (33, "One"), (None, "one"), (40, " ".join(WORDS[100:160]))]
+    df = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, component_id long")
+    assert _joined(df, shingle_words=3, percent=90) == _components(docs, 3, 90)
+
+
+def test_copies_near_the_threshold_lose_no_link(spark):
+    # Copies of two texts with some words changed, so that about half of all pairs within a text's
+    # copies link; and texts that only share a long passage.
+    rng = np.random.default_rng(5)
+    docs = []
+    for i in range(160):
+        words = [f"t{i % 2}x{j}" for j in range(150)]
+        for at in rng.integers(0, 150, rng.integers(0, 8)):
+            words[at] = f"new{rng.integers(10**6)}"
+        docs.append((i, " ".join(words)))
+    docs += [(200 + i, " ".join([f"own{i}x{j}" for j in range(40)] + WORDS[:110])) for i in range(40)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    expected = _components(docs, 3, 80)
+    assert 42 < len({c for _, _, c in expected}) < 150
+    assert _joined(df, shingle_words=3, percent=80) == expected
 
 
 def test_shards_move_only_into_the_new_one(spark):
@@ -104,6 +127,19 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.9 * 5 * 15
 
 
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((30, 48)), 10, axis=0)
+    order = rng.permutation(300)
+    df = spark.createDataFrame([(int(i), vectors[i % 300].tolist()) for i in order], "vec_id long, embedding array<double>")
+    rows = vector_search.nearest_by_inner_product(df, k=20).orderBy("query_id", "rank").collect()
+    for a, b in zip(rows, rows[1:]):
+        if a.query_id == b.query_id:
+            assert (-a.score, a.vec_id) < (-b.score, b.vec_id)
+            if a.vec_id // 10 == b.vec_id // 10:
+                assert a.score == b.score
+
+
 def test_languages_and_texts_without_letters(spark):
     # Two made-up languages with different syllables.
     rng = np.random.default_rng(2)
