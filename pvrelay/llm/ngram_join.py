@@ -23,6 +23,8 @@ three different orders before its sets are compared:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvrelay.config import ship_package, spread_for_python, written_copy
+from pvrelay.config import ship_package, spread_for_python, temporary_copy, written_copy
 from pvrelay.llm.components import connected_components
 from pvrelay.llm.text_bytes import (
     ASCII_LOWER,
@@ -46,6 +48,8 @@ from pvrelay.llm.text_bytes import (
 COUNTED_PREFIXES = 2
 # Members of a group that a class outside it is compared with, in turn, before it meets them all.
 HUBS = (16, 128)
+# Shares of the shingles that are counted one after another, so that only one is on disk at a time.
+COUNTING_ROUNDS = 4
 _BITMAP_LONGS = 8
 _BITMAP = [f"bits{i}" for i in range(_BITMAP_LONGS)]
 # Clusters broadcast the keys of a lookup only below this many rows (8 bytes each).
@@ -103,15 +107,26 @@ def _prefixes(classes: DataFrame) -> DataFrame:
     Unshared shingles come first in every order, so a prefix is what remains of a class's shared
     ones once its ``surplus`` commonest are gone.
     """
-    held = classes.select("node", "n", "surplus", F.explode("leading").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("classes")).filter("classes > 1")
-    held = held.join(shared, "shingle").withColumn("magnitude", F.floor(F.log2("classes")))
+    every = classes.select("node", "n", "surplus", F.explode("leading").alias("shingle"))
+    with ExitStack() as copies:
+        rounds = []
+        for k in range(COUNTING_ROUNDS):
+            held = every.filter(F.pmod("shingle", F.lit(COUNTING_ROUNDS)) == k)
+            shared = held.groupBy("shingle").agg(F.count("*").alias("classes")).filter("classes > 1")
+            rounds.append(copies.enter_context(temporary_copy(held.join(shared, "shingle"), "ngram-join")))
+        return written_copy(_ranked(reduce(DataFrame.unionByName, rounds)), "ngram-join")
+
+
+def _ranked(held: DataFrame) -> DataFrame:
+    """The prefix shingles among ``held``, the shared shingles of all classes."""
+    held = held.withColumn("magnitude", F.floor(F.log2("classes")))
     own = Window.partitionBy("node")
     for k, count in enumerate(("classes", "magnitude", "magnitude"), 1):
         order = own.orderBy(F.desc(count), F.xxhash64("shingle", F.lit(k)), "shingle")
         held = held.withColumn(f"in{k}", F.row_number().over(order) > F.col("surplus"))
     typical = F.sum(F.log2("classes")).over(own) / F.col("n")
-    return held.withColumn("typical", typical).select("shingle", "node", "typical", "in1", "in2", "in3")
+    held = held.withColumn("typical", typical).filter("in1 or in2 or in3")
+    return held.select("shingle", "node", "typical", "in1", "in2", "in3")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -187,12 +202,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
             )
 
     found = texts.select("text").mapInArrow(sets, "high long, low long, shingles binary")
-    found = written_copy(
-        found.join(wanted, ["high", "low"])
-        .groupBy("node")
-        .agg(F.first("shingles").alias("shingles")),
-        "ngram-join",
-    )
+    found = found.join(wanted, ["high", "low"]).groupBy("node").agg(F.first("shingles").alias("shingles"))
 
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -203,12 +213,13 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
             out.append(100 * both >= percent * (len(s) + len(t) - both))
         return pd.Series(out, dtype=bool)
 
-    left = found.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = found.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return written_copy(
-        pairs.join(left, "a").join(right, "b").filter(linked("x", "y")).select("a", "b"),
-        "ngram-join",
-    )
+    with temporary_copy(found, "ngram-join") as found:
+        left = found.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+        right = found.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+        return written_copy(
+            pairs.join(left, "a").join(right, "b").filter(linked("x", "y")).select("a", "b"),
+            "ngram-join",
+        )
 
 
 def link_documents(
@@ -236,19 +247,23 @@ def link_documents(
         f"id {id_type}, n long, high long, low long, surplus long, leading array<long>, "
         + ", ".join(f"{c} long" for c in _BITMAP)
     )
-    features = written_copy(
+    found = (
         spread_for_python(docs)
         .mapInArrow(lambda batches: _features(batches, shingle_words, percent), schema)
-        .withColumn("node", F.monotonically_increasing_id()),
-        "ngram-join",
-    )
-    some = features.filter("n > 0")
-    same_set = some.groupBy("high", "low").agg(F.min("node").alias("class"))
-    classes = written_copy(
-        some.join(same_set.select(F.col("class").alias("node")), "node", "left_semi"), "ngram-join"
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    with temporary_copy(found, "ngram-join") as found:
+        features = written_copy(found.drop("surplus", "leading"), "ngram-join")
+        some = features.filter("n > 0")
+        same_set = written_copy(some.groupBy("high", "low").agg(F.min("node").alias("class")), "ngram-join")
+        copies = some.select("node").join(same_set, F.col("node") == F.col("class"), "left_anti")
+        copies = written_copy(copies, "ngram-join")
+        if copies.count() <= BROADCAST_ROWS:
+            copies = F.broadcast(copies)
+        prefixes = _prefixes(found.filter("n > 0").join(copies, "node", "left_anti"))
+    classes = some.join(same_set.select(F.col("class").alias("node")), "node", "left_semi")
+    classes = written_copy(classes, "ngram-join")
 
-    prefixes = written_copy(_prefixes(classes).filter("in1 or in2 or in3"), "ngram-join")
     others = prefixes.groupBy("node").agg(
         *(F.collect_list(F.when(F.col(f"in{k}"), F.hash("shingle"))).alias(f"prefix{k}") for k in (2, 3))
     )

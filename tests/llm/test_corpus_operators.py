@@ -1,11 +1,14 @@
 """Corpus operators on small odd tables against brute-force versions."""
 
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pvrelay.config import checkpoint_root
 from pvrelay.llm import decontamination, language_id, ngram_join, sharding, vector_search
 from pvrelay.llm.training_texts import text_hash, training_texts
 
@@ -168,3 +171,23 @@ def test_copies_do_not_crowd_other_texts_out_of_training(spark):
 ], ids=["join", "shards", "contamination"])
 def test_empty_tables_give_empty_results(spark, apply):
     assert apply(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_the_join_leaves_no_shingles_or_shuffles_on_disk(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    def folders():
+        return set(Path(checkpoint_root(spark).removeprefix("file:"), "ngram-join").glob("run-*"))
+
+    earlier, old_folders = shuffles(), folders()
+    docs = [(i, " ".join(WORDS[i : i + 80])) for i in range(60)]
+    ngram_join.link_documents(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=3, percent=90)
+    left = [spark.read.parquet(str(folder)).columns for folder in folders() - old_folders]
+    assert left and not [columns for columns in left if {"leading", "shingles"} & set(columns)]
+    waited = time.monotonic() + 20  # Spark removes the files in the background
+    while len(shuffles() - earlier) > 20 and time.monotonic() < waited:
+        time.sleep(0.2)
+    assert len(shuffles() - earlier) <= 20  # some small counts are not written
