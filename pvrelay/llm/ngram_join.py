@@ -50,6 +50,8 @@ COUNTED_PREFIXES = 2
 HUBS = (16, 128)
 # Shares of the shingles that are counted one after another, so that only one is on disk at a time.
 COUNTING_ROUNDS = 4
+# Shingles by which two classes see that they have met already.
+LOWEST_SHINGLES = 8
 _BITMAP_LONGS = 8
 _BITMAP = [f"bits{i}" for i in range(_BITMAP_LONGS)]
 # Clusters broadcast the keys of a lookup only below this many rows (8 bytes each).
@@ -150,24 +152,35 @@ def _sharing_prefixes(pairs: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def _near(met: DataFrame, slim: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of ``met (node, leader)`` that may link by size and bitmap."""
+def _first_meeting() -> Column:
+    """Whether x and y of two groups meet on a shingle and know of no lower one in common.
+
+    Two classes that share many shingles need not meet on each.  They always do on the lowest.
+    """
+    common = F.array_min(F.array_intersect("x.lowest", "y.lowest"))
     return (
-        met.filter("node <> leader")
-        .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        .distinct()
-        .join(slim.alias("x"), F.col("a") == F.col("x.node"))
-        .join(slim.alias("y"), F.col("b") == F.col("y.node"))
-        .filter(_may_link("x", "y", percent))
-        .select("a", "b")
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.root") != F.col("y.root"))
+        & (F.col("x.shingle") <= F.coalesce(common, "x.shingle"))
     )
 
 
+def _near(left: DataFrame, right: DataFrame, percent: int, meet: Column | None = None) -> DataFrame:
+    """Distinct pairs (a, b) of classes that meet on a shingle and may link by size and bitmap.
+
+    Both sides, x and y, hold ``shingle, node, n`` and bitmaps; ``meet`` may ask for more.
+    """
+    if meet is None:
+        meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") != F.col("y.node"))
+    pairs = left.alias("x").join(right.alias("y"), _may_link("x", "y", percent) & meet)
+    return pairs.select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+    ).distinct()
+
+
 def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shingle, node, root, largest`` of the shingles whose classes lie in several groups."""
-    rooted = postings.join(groups, "node", "left").select(
-        "shingle", "node", F.coalesce("root", "node").alias("root")
-    )
+    """The postings of shingles whose classes lie in several groups, with ``root`` and ``largest``."""
+    rooted = postings.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = rooted.groupBy("shingle", "root").agg(F.count("*").alias("members"))
     largest = (
         sizes.groupBy("shingle")
@@ -268,8 +281,6 @@ def link_documents(
         *(F.collect_list(F.when(F.col(f"in{k}"), F.hash("shingle"))).alias(f"prefix{k}") for k in (2, 3))
     )
     others = written_copy(others, "ngram-join")
-    slim = classes.select("node", "n", *_BITMAP).join(others.select("node"), "node", "left_semi")
-    slim = written_copy(slim, "ngram-join")
     # The most typical class on a shingle leads.
     first = prefixes.filter("in1")
     leaders = (
@@ -278,8 +289,11 @@ def link_documents(
         .filter("members > 1")
         .select("shingle", "leader")
     )
-    postings = written_copy(first.select("shingle", "node").join(leaders, "shingle"), "ngram-join")
-    met = written_copy(_near(postings, slim, percent), "ngram-join")
+    postings = first.select("shingle", "node").join(leaders, "shingle")
+    postings = written_copy(postings.join(classes.select("node", "n", *_BITMAP), "node"), "ngram-join")
+    met = _near(postings.filter("node <> leader"), postings.filter("node = leader"), percent)
+    met = written_copy(met, "ngram-join")
+    postings = postings.drop("leader")
     links = _verified(_sharing_prefixes(met, others), classes, docs, shingle_words, percent)
     groups = written_copy(connected_components(links), "ngram-join")
 
@@ -289,30 +303,21 @@ def link_documents(
         hubs = (
             apart.filter("root = largest")
             .groupBy("shingle", F.pmod(chance, F.lit(count)).alias("hub"))
-            .agg(F.max_by("node", chance).alias("leader"))
+            .agg(F.max_by(F.struct("node", "n", *_BITMAP), chance).alias("leader"))
+            .select("shingle", "leader.*")
         )
-        again = _near(apart.filter("root <> largest").join(hubs, "shingle"), slim, percent)
+        again = _near(apart.filter("root <> largest"), hubs, percent)
         again = written_copy(again.join(met, ["a", "b"], "left_anti"), "ngram-join")
         more = _verified(_sharing_prefixes(again, others), classes, docs, shingle_words, percent)
         met, links = met.unionByName(again), links.unionByName(more)
         groups = written_copy(connected_components(links), "ngram-join")
 
     # Pair what is still apart, leaving out pairs within each shingle's largest group.
-    apart = written_copy(_apart(postings, groups).join(slim, "node"), "ngram-join")
-    rest = (
-        apart.filter("root <> largest").alias("x")
-        .join(
-            apart.alias("y"),
-            (F.col("x.shingle") == F.col("y.shingle"))
-            & (F.col("x.root") != F.col("y.root"))
-            & _may_link("x", "y", percent),
-        )
-        .select(
-            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-        )
-        .distinct()
-        .join(met, ["a", "b"], "left_anti")
-    )
+    apart = _apart(postings, groups)
+    lowest = F.slice(F.array_sort(F.collect_set("shingle")), 1, LOWEST_SHINGLES)
+    apart = apart.join(apart.groupBy("node").agg(lowest.alias("lowest")), "node")
+    rest = _near(apart.filter("root <> largest"), apart, percent, _first_meeting())
+    rest = rest.join(met, ["a", "b"], "left_anti")
     more = _verified(_sharing_prefixes(rest, others), classes, docs, shingle_words, percent)
     if not more.isEmpty():
         groups = written_copy(connected_components(links.unionByName(more)), "ngram-join")

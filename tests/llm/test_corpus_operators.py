@@ -191,3 +191,12 @@ def test_the_join_leaves_no_shingles_or_shuffles_on_disk(spark):
     while len(shuffles() - earlier) > 20 and time.monotonic() < waited:
         time.sleep(0.2)
     assert len(shuffles() - earlier) <= 20  # some small counts are not written
+
+
+def test_classes_that_share_many_shingles_meet_once(spark):
+    rows = [(s, node, 100, node, *[0] * 8, list(range(8))) for s in range(50) for node in range(4)]
+    bits = ", ".join(f"bits{i} long" for i in range(8))
+    held = spark.createDataFrame(rows, f"shingle long, node long, n long, root long, {bits}, lowest array<long>")
+    met = held.alias("x").join(held.alias("y"), ngram_join._first_meeting())
+    assert met.select("x.shingle").distinct().collect() == [(0,)]
+    assert met.count() == 12
