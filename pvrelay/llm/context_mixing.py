@@ -30,6 +30,7 @@ CLASS_BITS = 6  # enough for words that occur up to 2^63 times
 ENDING_BITS = 6
 N_CONTEXTS = 5
 SYMBOLS_AT_ONCE = 1 << 15
+SYMBOLS_IN_CACHE = 1 << 11  # their places are computed together, so that they stay in a core's cache
 FIRST_WEIGHT, LEARNING_RATE, LARGEST_ODDS = 0.3, 0.03, 10.0
 FIRST_BLOCK, LAST_BLOCK = 16, 1024  # symbols read between two updates of the weights
 _END = np.uint64(0x5EED)  # stands for the end of a text among hashed words
@@ -130,26 +131,33 @@ class Symbols:
 
     def __init__(self, values: np.ndarray, contexts: list[np.ndarray], bits: int, first_number: int) -> None:
         self.values, self.bits = values.astype(np.int64), bits
-        numbered = [c * np.uint64(16) + np.uint64(first_number + k) for k, c in enumerate(contexts)]
-        self.contexts = mix(np.stack(numbered, axis=1))
+        self.contexts = np.stack([mix(c * np.uint64(16) + np.uint64(first_number + k)) for k, c in enumerate(contexts)])
 
     def places(self, part: slice) -> np.ndarray:
-        """Table places ``[symbol, bit, predictor]``: hashes of context and of the digits before."""
-        values = self.values[part]
-        before = ((values[:, None] | (1 << self.bits)) >> np.arange(self.bits, 0, -1)).astype(np.uint64)
-        joint = self.contexts[part][:, None, :] ^ (before * np.uint64(0x9E3779B97F4A7C15))[:, :, None]
-        return ((joint * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        """Table places ``[bit, predictor, symbol]``: hashes of context and of the digits before."""
+        values, contexts = self.values[part], self.contexts[:, part]
+        found = np.empty((self.bits, len(contexts), len(values)), dtype=np.uint64)
+        shifts = np.arange(self.bits, 0, -1)[:, None]
+        for a in range(0, len(values), SYMBOLS_IN_CACHE):
+            few = slice(a, a + SYMBOLS_IN_CACHE)
+            before = ((values[few] | (1 << self.bits)) >> shifts).astype(np.uint64)
+            joint = (before * np.uint64(0x9E3779B97F4A7C15))[:, None, :] ^ contexts[None, :, few]
+            joint *= np.uint64(0xD6E8FEB86659FD93)
+            np.right_shift(joint, np.uint64(64 - TABLE_BITS), out=found[:, :, few])
+        return found.view(np.int64)
 
     def digits(self, part: slice) -> np.ndarray:
-        """The symbols' binary digits ``[symbol, bit]``, highest first."""
-        return (self.values[part][:, None] >> np.arange(self.bits - 1, -1, -1)) & 1
+        """The symbols' binary digits ``[bit, symbol]``, highest first."""
+        return (self.values[part] >> np.arange(self.bits - 1, -1, -1)[:, None]) & 1
 
     def tally(self) -> np.ndarray:
         """How often a 0 and a 1 came at each place: ``[place, digit]``."""
         counts = np.zeros(2 << TABLE_BITS, dtype=np.int64)
-        for a in range(0, len(self.values), SYMBOLS_AT_ONCE):
-            part = slice(a, a + SYMBOLS_AT_ONCE)
-            seen = 2 * self.places(part) + self.digits(part)[:, :, None]
+        for a in range(0, len(self.values), 4 * SYMBOLS_AT_ONCE):
+            part = slice(a, a + 4 * SYMBOLS_AT_ONCE)
+            seen = self.places(part)
+            seen <<= 1
+            seen |= self.digits(part)[:, None, :]
             counts += np.bincount(seen.ravel(), minlength=len(counts))
         return counts.reshape(-1, 2)
 
@@ -164,7 +172,8 @@ class Symbols:
                 cuts.append(cuts[-1] + SYMBOLS_AT_ONCE)
         scores, mixer, text = np.zeros(len(sizes)), None, 0
         for a, b in zip(cuts, [*cuts[1:], len(self.values)]):
-            found, truth = odds[self.places(slice(a, b))], self.digits(slice(a, b))
+            found = odds[self.places(slice(a, b))].transpose(2, 0, 1)
+            truth = self.digits(slice(a, b)).astype(np.float32).T
             while text < len(sizes) and bounds[text] < b:
                 low, high = max(bounds[text], a), min(bounds[text + 1], b)
                 if low == bounds[text]:
@@ -188,15 +197,16 @@ class Mixer:
         self.block = FIRST_BLOCK
 
     def read(self, odds: np.ndarray, digits: np.ndarray) -> float:
-        """Log10 probability of the next symbols."""
-        total, start = 0.0, 0
-        while start < len(digits):
-            block, truth = odds[start : start + self.block], digits[start : start + self.block]
-            mixed = np.einsum("nbk,bk->nb", block, self.weights)
-            chance = 1 / (1 + np.exp(-np.clip(mixed, -LARGEST_ODDS, LARGEST_ODDS)))
-            total += float(np.log(np.abs(1 - truth - chance)).sum(dtype=np.float64))
-            slope = np.einsum("nb,nbk->bk", truth - chance, block)
-            self.weights += (LEARNING_RATE / np.sqrt(len(block))) * slope
+        """Log10 probability of the next symbols: log ``odds[symbol, bit, predictor]``, ``digits[symbol, bit]``."""
+        odds, digits, total, start = odds.transpose(1, 2, 0), digits.T, 0.0, 0
+        while start < digits.shape[1]:
+            block, truth = odds[:, :, start : start + self.block], digits[:, start : start + self.block]
+            mixed = (self.weights[:, None, :] @ block)[:, 0]
+            np.clip(mixed, -LARGEST_ODDS, LARGEST_ODDS, out=mixed)
+            chance = 1 / (1 + np.exp(-mixed))
+            total += float(np.log(np.abs(1 - truth - chance), dtype=np.float64).sum())
+            slope = (block @ (truth - chance)[:, :, None])[:, :, 0]
+            self.weights += (LEARNING_RATE / np.sqrt(truth.shape[1])) * slope
             start += self.block
             self.block = min(2 * self.block, LAST_BLOCK)
         return total / np.log(10)

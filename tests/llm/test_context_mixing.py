@@ -85,3 +85,15 @@ def test_tables_without_rows_or_training_texts(spark):
     found = score_texts(docs, F.col("train")).collect()
     assert [(r.n_known, r.train_tokens, r.score < 0) for r in found] == [(0, 0, True)] * 2
     assert score_texts(docs.limit(0), F.col("train")).count() == 0
+
+
+def test_places_in_parts_equal_those_one_by_one(monkeypatch):
+    rng = np.random.default_rng(4)
+    contexts = [rng.integers(0, 2**60, 50).astype(np.uint64) for _ in range(N_CONTEXTS)]
+    values = rng.integers(0, 256, 50)
+    whole = Symbols(values, contexts, 8, 0)
+    monkeypatch.setattr(context_mixing, "SYMBOLS_IN_CACHE", 7)
+    single = [Symbols(values[i : i + 1], [c[i : i + 1] for c in contexts], 8, 0).places(slice(0, 1)) for i in range(50)]
+    assert whole.places(slice(0, 50)).shape == (8, N_CONTEXTS, 50)
+    assert (whole.places(slice(0, 50)) == np.concatenate(single, axis=2)).all()
+    assert whole.tally().sum() == 50 * 8 * N_CONTEXTS
