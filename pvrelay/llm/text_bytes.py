@@ -98,7 +98,7 @@ class WordHasher:
             factors[0] = 1
             self._powers = np.cumprod(factors)
         out = np.empty(len(starts), dtype=np.uint64)
-        step = 200_000  # words hashed together, which bounds the arrays below
+        step = 25_000  # words hashed together, which bounds the arrays below
         for a in range(0, len(starts), step):
             s, e = starts[a : a + step], ends[a : a + step]
             sizes = e - s

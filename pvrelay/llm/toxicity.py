@@ -29,6 +29,9 @@ DECAY = 0.6
 LONGEST_SPAN = 5
 # Training words whose kernel values are held in double precision at once.
 ROWS_AT_ONCE = 4000
+# Words and landmarks whose shared subsequences are compared at once; most memory of training goes there.
+WORDS_AT_ONCE = 250
+LANDMARKS_AT_ONCE = 200
 # Offsets of the second to fourth letter from the first.
 _SHAPES = [s for s in combinations(range(1, LONGEST_SPAN + 1), 3)]
 
@@ -135,20 +138,23 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
             owner = np.searchsorted(blanks, at, side="right") - 1
             yield owner, index, weight / norms[owner]
 
+    out = np.zeros((len(words), len(landmarks)), dtype=np.float32)
     parts = list(vectors(landmarks))
     used = np.unique(np.concatenate([index for _, index, _ in parts]))
-    table = np.zeros((len(used) + 1, len(landmarks)), dtype=np.float32)
-    for owner, index, value in parts:
-        np.add.at(table, (np.searchsorted(used, index), owner), value)
-    out = np.zeros((len(words), len(landmarks)), dtype=np.float32)
-    for begin in range(0, len(words), 2000):
-        for owner, index, value in vectors(words[begin : begin + 2000]):
-            row = np.minimum(np.searchsorted(used, index), len(used) - 1)
-            hit = used[row] == index
-            owner, row, value = owner[hit], row[hit], value[hit].astype(np.float32)
-            first = np.flatnonzero(np.diff(owner, prepend=-1))  # owners come in order
-            if len(first):
-                out[begin + owner[first]] += np.add.reduceat(table[row] * value[:, None], first)
+    for left in range(0, len(landmarks), LANDMARKS_AT_ONCE):
+        columns = out[:, left : left + LANDMARKS_AT_ONCE]
+        table = np.zeros((len(used), columns.shape[1]), dtype=np.float32)
+        for owner, index, value in parts:
+            mine = (owner >= left) & (owner < left + columns.shape[1])
+            np.add.at(table, (np.searchsorted(used, index[mine]), owner[mine] - left), value[mine])
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            for owner, index, value in vectors(words[begin : begin + WORDS_AT_ONCE]):
+                row = np.minimum(np.searchsorted(used, index), len(used) - 1)
+                hit = used[row] == index
+                owner, row, value = owner[hit], row[hit], value[hit].astype(np.float32)
+                first = np.flatnonzero(np.diff(owner, prepend=-1))  # owners come in order
+                if len(first):
+                    columns[begin + owner[first]] += np.add.reduceat(table[row] * value[:, None], first)
     return out
 
 
@@ -183,17 +189,11 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
     beside the same neighbours, so a word counts once for each word it follows.  Words of other
     texts are never insults.
     """
-    words = [set(t.lower().split()) for t in texts]
-    counts = {flag: Counter(w for s, t in zip(words, toxic, strict=True) if t == flag for w in s) for flag in (0, 1)}
+    counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+    for text, flag in zip(texts, toxic, strict=True):
+        counts[flag].update(set(text.lower().split()))
     if not counts[0] or not counts[1]:
         return _never_toxic()
-    follows = {
-        pair
-        for text, flag in zip(texts, toxic, strict=True)
-        if flag
-        for pair in pairwise(["", *text.lower().split()])
-    }
-    contexts = Counter(word for _, word in follows)
     clean = [w for w, _ in sorted(counts[0].items(), key=lambda x: (-x[1], x[0]))]
     spread = clean[:: max(1, len(clean) // 12_000)]
     harmless = list(dict.fromkeys(spread + clean[:2000]))
@@ -204,6 +204,15 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
     only = sorted(
         (w for w, n in counts[1].items() if 20 * counts[0][w] <= n), key=lambda w: (-counts[1][w], w)
     )
+    suspects = {w for w in only if counts[1][w] >= by_chance}
+    follows = {
+        pair
+        for text, flag in zip(texts, toxic, strict=True)
+        if flag
+        for pair in pairwise(["", *text.lower().split()])
+        if pair[1] in suspects
+    }
+    contexts = Counter(word for _, word in follows)
     certain = [w for w in only if min(counts[1][w], contexts[w]) >= by_chance][:2000] or only[:20]
     insults = certain
     column = pa.array(texts, pa.string())
@@ -220,8 +229,9 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
         root = axes[:, big] / np.sqrt(values[big])
         rows = insults + harmless
         y = np.where(np.arange(len(rows)) < len(insults), 1.0, -1.0)
-        parts = (rows[at : at + ROWS_AT_ONCE] for at in range(0, len(rows), ROWS_AT_ONCE))
-        x = np.concatenate([(_kernel(part, marks) @ root).astype(np.float32) for part in parts])
+        x = np.empty((len(rows), root.shape[1]), dtype=np.float32)
+        for at in range(0, len(rows), ROWS_AT_ONCE):
+            x[at : at + ROWS_AT_ONCE] = _kernel(rows[at : at + ROWS_AT_ONCE], marks) @ root
         w = _support_vector_weights(x, y)
         # Fold: the weight of a subsequence is its share in every landmark times that one's weight.
         alpha = root @ w
@@ -245,8 +255,10 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 600, rounds: int
         found = [w for w in found if 20 * counts[0][w] <= counts[1][w]]
         insults = list(dict.fromkeys(certain + found))[:3000]
         # Harmless words that the machine finds bad are the ones to learn from.
-        data = np.frombuffer(" ".join([*clean, ""]).encode(), dtype=np.uint8)
-        scores = word_scores(data, weights)[1]
+        scores = np.concatenate([
+            word_scores(np.frombuffer(" ".join([*clean[at : at + ROWS_AT_ONCE], ""]).encode(), np.uint8), weights)[1]
+            for at in range(0, len(clean), ROWS_AT_ONCE)
+        ])
         hard = [clean[k] for k in np.argsort(-scores)[:4000]]
         harmless = list(dict.fromkeys(hard + harmless))
     return model or _never_toxic()
